@@ -1,0 +1,23 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when it has at most this many rows.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side that is small by construction (one row per file,
+    per series, ...), broadcasting it only after counting it.
+
+    Joins on such low-cardinality keys would otherwise hash every row of one file
+    into one task.  When the count exceeds ``max_rows`` the planner's own choice
+    (a shuffle join with adaptive skew handling) is used instead.
+    """
+    rows = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if rows <= max_rows else small
+    return big.join(side, on, how)
