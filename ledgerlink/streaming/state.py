@@ -1,0 +1,62 @@
+"""Keyed state for the connected-streams job (``applyInPandasWithState``).
+
+Per iban the state holds the latest card seen: its ``seq`` and ``amount``.  For
+each micro-batch the function receives the key's rows in arbitrary chunks, puts
+them (with the stored card) in seq order, and lets every account row emit with the
+amount of the latest card before it.  Cards never emit; accounts are never
+stored; emitting does not clear the state; an older card never replaces a newer
+one.  The fold is vectorized with pandas inside the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from ledgerlink.schemas import L, S, I, struct
+
+STATE_SCHEMA = StructType([StructField("seq", LongType(), True),
+                           StructField("amount", IntegerType(), True)])
+OUTPUT_SCHEMA = struct(("seq", L), ("iban", S), ("amount", I), ("identifier", S))
+
+
+def latest_card_fold(key, chunks: Iterator, state) -> Iterator:
+    """State function: emits ``seq, iban, amount, identifier`` per account row that
+    follows a card of the same iban."""
+    import pandas as pd
+
+    frames = [c for c in chunks if len(c)]
+    iban = key[0]
+    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
+        {"seq": [], "side": [], "amount": [], "identifier": []})
+    is_card = (rows["side"] == "card").to_numpy(dtype=bool)
+    card_seq = rows["seq"].astype("Int64").where(is_card)
+    amounts = dict(zip(rows.loc[is_card, "seq"].astype("int64"), rows.loc[is_card, "amount"]))
+    stored = None
+    if state.exists:
+        stored_seq, stored_amount = state.get
+        stored = int(stored_seq)
+        amounts.setdefault(stored, stored_amount)
+    timeline = pd.DataFrame({"seq": rows["seq"].astype("int64"),
+                             "card": card_seq, "is_account": rows["side"] == "account",
+                             "identifier": rows["identifier"]})
+    if stored is not None:
+        timeline = pd.concat([timeline, pd.DataFrame(
+            {"seq": [stored], "card": pd.array([stored], dtype="Int64"),
+             "is_account": [False], "identifier": [None]})], ignore_index=True)
+    timeline = timeline.sort_values("seq", kind="stable")
+    timeline["last_card"] = timeline["card"].ffill()
+    hits = timeline[timeline["is_account"] & timeline["last_card"].notna()]
+    if len(amounts):
+        newest = max(amounts)
+        state.update((int(newest), None if pd.isna(amounts[newest]) else int(amounts[newest])))
+    if len(hits):
+        out_amount = [amounts[int(s)] for s in hits["last_card"]]
+        yield pd.DataFrame({
+            "seq": hits["seq"].astype("int64").to_numpy(),
+            "iban": [iban] * len(hits),
+            "amount": pd.array([None if pd.isna(a) else int(a) for a in out_amount],
+                               dtype="Int32"),
+            "identifier": hits["identifier"].to_numpy(),
+        })
