@@ -153,7 +153,15 @@ def latest_card_state(cards: DataFrame, accounts: DataFrame, key: str = "iban",
     rows never emit.  With ``nonzero`` a latest amount of 0 or null emits nothing
     (an older amount is never used instead).
     """
-    tagged = connect_streams(cards, accounts).where(F.col(key).isNotNull())
+    return latest_card_state_tagged(connect_streams(cards, accounts), key, nonzero, width,
+                                    rows_per_block)
+
+
+def latest_card_state_tagged(tagged: DataFrame, key: str = "iban", nonzero: bool = False,
+                             width: int | None = None,
+                             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """:func:`latest_card_state` over a tagged union (see :func:`connect_streams`)."""
+    tagged = tagged.where(F.col(key).isNotNull())
     card_struct = F.when(F.col("side") == "card",
                          F.struct(F.col("seq").alias("s"), F.col("amount").alias("a")))
     keyed = prefix_aggregate(tagged, card_struct, "_prev", order="seq", keys=[key],

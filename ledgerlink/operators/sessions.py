@@ -31,12 +31,14 @@ def sessions(events: DataFrame, key: str = "iban", ts: str = "event_ts", value:
     rows = (events.where(F.col(key).isNotNull())
             .select(key, F.unix_micros(F.col(ts)).alias("_us"), F.col(value).alias("_v"))
             .withColumn("_b", F.expr(f"(_us - pmod(_us, {bucket_us})) div {bucket_us}")))
+    # RANGE frames make rows with equal event times behave alike whatever their
+    # order: each sees the previous *distinct* time, and all get one fragment id.
     in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    prev = F.lag("_us").over(in_bucket)
+    prev = F.max("_us").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1))
     starts = F.when(prev.isNull() | ((F.col("_us") - prev) > gap_us), 1).otherwise(0)
     fragments = (rows.withColumn("_start", starts)
                  .withColumn("_frag", F.sum("_start").over(
-                     in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                     in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
                  .groupBy(key, "_b", "_frag")
                  .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"),
                       F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_t")))
