@@ -78,3 +78,18 @@ def stop_when_exhausted(query: StreamingQuery, num_keys: int, keys_per_batch: in
             break
         time.sleep(0.2)
     query.stop()
+
+
+def generated_events_sql(num_keys: int, seed: int = 42) -> str:
+    """The same events as :func:`generate_events`, as DuckDB SQL."""
+    terms = " + ".join(f"CASE WHEN h < {(2 ** 32) // (5 ** i)} THEN 1 ELSE 0 END"
+                       for i in range(1, MAX_EXTRA_REPEATS + 1))
+    return f"""
+WITH k AS (SELECT range AS key FROM range({max(0, int(num_keys))})),
+r AS (SELECT key, CAST('0x' || substr(md5('{seed}:r:' || key), 1, 8) AS BIGINT) AS h FROM k),
+e AS (SELECT key, unnest(range(1, 2 + {terms})) AS rep FROM r)
+SELECT key * {SEQ_STRIDE} + rep AS seq, lpad(CAST(key AS VARCHAR), 24, '0') AS iban,
+       CAST(CAST('0x' || substr(md5('{seed}:a:' || key || ':' || rep), 1, 8) AS BIGINT)
+            % {AMOUNT_BOUND} AS INTEGER) AS amount
+FROM e
+"""
