@@ -38,3 +38,22 @@ def register(df: DataFrame, name: str) -> DataFrame:
     DataFrame read back by that name."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def stream_csv(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",",
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of comma-separated files as an append stream with a declared
+    schema and the strict CSV rules (header skipped, no quoting, malformed rows
+    fail the query)."""
+    reader = (spark.readStream.schema(schema)
+              .options(header=True, sep=delimiter, quote="", escape="", mode="FAILFAST",
+                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path)
+
+
+def typed(df: DataFrame, schema: StructType) -> DataFrame:
+    """Project an insert-only batch or streaming result onto a record schema
+    (columns by name, types cast), as a typed append stream for a sink."""
+    return df.to(schema)
