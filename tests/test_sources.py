@@ -115,3 +115,11 @@ def test_export_lines_strict_scan_names_file_and_line(spark):
     with pytest.raises(MalformedRowError, match="g line 3"):
         parse_export_lines(df)
     assert parse_export_lines(df, strict=False).count() == 1
+
+
+def test_register_and_scan_by_name(spark):
+    from ledgerlink.sources.tables import register
+    df = spark.createDataFrame([("01", "x")], "iban string, identifier string")
+    assert register(df, "accounts_by_name").collect() == spark.table("accounts_by_name").collect()
+    joined = spark.sql("SELECT a.identifier FROM accounts_by_name a WHERE a.iban = '01'")
+    assert [r[0] for r in joined.collect()] == ["x"]
