@@ -13,14 +13,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: every file in ``data_dir`` named
-    ``<name>.parquet`` (or ``<name>.parquet`` part files below it) becomes input."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of table ``name``: the folder ``<data_dir>/<name>.parquet``
+    when it is one (a table written by Spark, or a folder receiving new files),
+    else the single file of that name in ``data_dir``."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType,
