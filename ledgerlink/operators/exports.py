@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlink.operators.joins import join_small
+from ledgerlink.operators.joins import BROADCAST_MAX_ROWS, join_small
 from ledgerlink.session import checkpoint_root
 
 DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -67,7 +67,7 @@ def file_changes(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 
 def apply_export(table: DataFrame, export: DataFrame,
-                 series: DataFrame | None = None) -> DataFrame:
+                 series: DataFrame | None = None, broadcast_series: bool | None = None) -> DataFrame:
     """Apply one export file per series to the keyed table.
 
     ``table`` has ``series, iban, identifier, since_file``; ``export`` has
@@ -77,10 +77,15 @@ def apply_export(table: DataFrame, export: DataFrame,
     kept where the identifier is unchanged and set to this file otherwise.
     Applying the same file twice leaves the table unchanged.  ``series`` lists the
     series the files belong to (default: those with rows in ``export``); a listed
-    series without rows is emptied.
+    series without rows is emptied.  ``broadcast_series`` says whether the series
+    list is known to be small (``None``: count it first).
     """
     touched = (export if series is None else series).select("series").distinct()
-    untouched = join_small(table, touched, "series", "left_anti")
+    if broadcast_series is None:
+        untouched = join_small(table, touched, "series", "left_anti")
+    else:
+        side = F.broadcast(touched) if broadcast_series else touched
+        untouched = table.join(side, "series", "left_anti")
     old = table.select(F.col("series").alias("_s"), F.col("iban").alias("_i"),
                        F.col("identifier").alias("_old"), F.col("since_file").alias("_since"))
     joined = export.join(old, (F.col("series") == F.col("_s")) & F.col("iban").eqNullSafe(F.col("_i")),
@@ -99,13 +104,16 @@ def merge_exports(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     rows empties its series."""
     checkpoint_root(rows.sparkSession)
     snaps = file_snapshots(rows)
-    order = file_order(rows if files is None else files)
-    staged = join_small(snaps, order.select("file_name", "series", "step"), "file_name").checkpoint()
-    steps = order.agg(F.max("step")).first()[0] or 0
+    order = file_order(rows if files is None else files).checkpoint()
+    n_files, steps = order.agg(F.count(F.lit(1)), F.max("step")).first()
+    steps = steps or 0
+    small = n_files <= BROADCAST_MAX_ROWS
+    files_side = order.select("file_name", "series", "step")
+    staged = snaps.join(F.broadcast(files_side) if small else files_side, "file_name").checkpoint()
     table = (rows.sparkSession.createDataFrame([], "series string, iban string, "
                                                    "identifier string, since_file string"))
     for step in range(1, steps + 1):
         export = staged.where(F.col("step") == step).drop("step")
         series = order.where(F.col("step") == step).select("series")
-        table = apply_export(table, export, series).checkpoint()
+        table = apply_export(table, export, series, broadcast_series=small).checkpoint()
     return table.select("series", "iban", "identifier", "since_file")
