@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from ledgerlink.sources.sinks import BATCH_COLUMN, write_batch
 
+LATEST = 2 ** 62
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -51,12 +53,21 @@ class KeyedStateTable:
         return df.groupBy(self.key).agg(best).select(self.key, *[f"_l.{c}" for c in cols])
 
     def _base_before(self, batch_id: int) -> int | None:
-        base = ((batch_id - 1) // self.compact_every) * self.compact_every
-        while base >= 0:
-            if _exists(self.spark, f"{self.path}/base/{BATCH_COLUMN}={base}/_SUCCESS"):
-                return base
-            base -= self.compact_every
-        return None
+        """Newest complete base written by a batch older than ``batch_id``."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(f"{BATCH_COLUMN}="):
+                b = int(name.split("=", 1)[1])
+                if b < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                        status.getPath(), "_SUCCESS")):
+                    found.append(b)
+        return max(found) if found else None
 
     def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
         """State as of the end of batch ``batch_id - 1``; only ``keys`` if given."""
@@ -79,6 +90,10 @@ class KeyedStateTable:
             rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
         return self._latest(rows)
 
+    def read(self) -> DataFrame:
+        """The current state: the latest row per key over every batch written."""
+        return self.read_before(LATEST)
+
     def write(self, batch_id: int, delta: DataFrame) -> None:
         """Record batch ``batch_id``'s rows (any number per key); compact on schedule."""
         write_batch(self._latest(delta), f"{self.path}/deltas", batch_id)
