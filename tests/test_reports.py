@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlink.operators.exports import apply_export
 from ledgerlink.operators.logs import error_keys, metric_readings, parse_records
