@@ -29,19 +29,30 @@ def read_route(spark: SparkSession, path: str, schema: StructType, route: str,
             .where(F.col(route) == value).select(*columns))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows under ``<path>/batch_id=<id>``, replacing
-    whatever an earlier attempt of the same batch left there.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
 
-    ``foreachBatch`` may replay a batch after a failure; because the folder is keyed
-    by the batch id and overwritten, a replay never duplicates rows.
+
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
+    """Write one micro-batch's rows under ``<path>/batch_id=<id>`` exactly once.
+
+    ``foreachBatch`` may replay a batch after a failure.  A batch whose folder was
+    already committed (it has ``_SUCCESS``) is skipped; otherwise the rows are
+    written, and an earlier failed attempt left only uncommitted temporary files
+    that readers ignore.  Nothing is deleted.  Returns whether rows were written.
     """
     target = f"{path}/{BATCH_COLUMN}={batch_id}"
-    writer = df.write.mode("overwrite")
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return False
+    writer = df.write.mode("append")
     if fmt == "text":
         writer.text(target)
     else:
         writer.format(fmt).save(target)
+    return True
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ operators (joins, windows) rather than a Python function per key.  The state is
 "latest row per key by an order column":
 
 * batch ``N`` appends its own latest row per touched key as a *delta*
-  (``deltas/batch_id=N``, overwritten if the batch is replayed);
+  (``deltas/batch_id=N``, written once even if the batch is replayed);
 * every ``compact_every`` batches the deltas are folded into a *base*
   (``base/batch_id=N``) holding one row per key as of batch ``N``;
 * :meth:`KeyedStateTable.read_before` returns the state as it was before batch
@@ -23,18 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlink.sources.sinks import BATCH_COLUMN, write_batch
+from ledgerlink.sources.sinks import BATCH_COLUMN, path_exists, write_batch
 
 LATEST = 2 ** 62
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 class KeyedStateTable:
     """Latest row per ``key`` (largest ``order``) stored under ``path``."""
 
@@ -77,7 +70,7 @@ class KeyedStateTable:
         if base is not None:
             parts.append(self._read("base").where(F.col(BATCH_COLUMN) == base))
             low = base
-        if _exists(self.spark, f"{self.path}/deltas"):
+        if path_exists(self.spark, f"{self.path}/deltas"):
             parts.append(self._read("deltas").where(
                 (F.col(BATCH_COLUMN) > low) & (F.col(BATCH_COLUMN) < batch_id)))
         if not parts:
