@@ -202,3 +202,22 @@ SELECT CAST(row_number() OVER (ORDER BY total_amount DESC NULLS LAST, identifier
          AS rank, identifier, ibans, cards, total_amount
 FROM g ORDER BY rank LIMIT 10
 """
+
+
+def enrich_join_skew_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` ibans by joined pairs, with their share of the whole join's
+    output: the keys that need skew splitting or salting."""
+    fanout = join_fanout_by_key(spark, data_dir)
+    total = fanout.select(F.sum("pairs")).scalar()
+    best = fanout.orderBy(F.col("pairs").desc(), F.col("iban").asc()).limit(top)
+    ranked = _ranked(best, [F.col("pairs").desc(), F.col("iban").asc()],
+                     ["iban", "cards", "accounts", "pairs"])
+    return ranked.withColumn("pair_share", (F.col("pairs") / total).cast("double"))
+
+
+ENRICH_JOIN_SKEW_REPORT_SQL = f"""
+WITH f AS ({JOIN_FANOUT_BY_KEY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY pairs DESC, iban) AS BIGINT) AS rank, iban, cards,
+       accounts, pairs, pairs / (SELECT sum(pairs) FROM f)::DOUBLE AS pair_share
+FROM f ORDER BY rank LIMIT 20
+"""
