@@ -45,8 +45,14 @@ def with_high_mark(events: DataFrame, order: str = "seq", ts: str = "event_ts",
 def late_rows(events: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS,
               width: int | None = None) -> DataFrame:
     """Distinct-seq rows more than ``late_after_seconds`` behind their high mark,
-    with ``high_mark`` and ``lag_seconds``."""
+    with ``high_mark`` and ``lag_seconds``.
+
+    Copies share their original's seq and event time, so they cannot change any
+    high mark: marks are computed over all rows and only the (few) late rows are
+    de-duplicated, which saves a full shuffle of the table by seq.
+    """
     lag = (F.unix_micros("high_mark") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
-    return (with_high_mark(drop_redelivered(events), width=width)
+    return (with_high_mark(events, width=width)
             .withColumn("lag_seconds", lag)
-            .where(F.col("lag_seconds") > F.lit(float(late_after_seconds))))
+            .where(F.col("lag_seconds") > F.lit(float(late_after_seconds)))
+            .dropDuplicates(["seq"]))
