@@ -185,6 +185,7 @@ def log_df(spark, messages, logger="enrich.source"):
 
 
 def test_log_records_edge_cases(spark):
+    # Log lines made up for the test, several deliberately malformed.
     msgs = [
         "cardEvent: iban=X1 amount=5",
         "cardEvent: iban=X2 amount=abc amount=5",      # text before the first ' amount='
@@ -204,6 +205,7 @@ def test_log_records_edge_cases(spark):
 
 
 def test_metric_readings_and_error_keys(spark):
+    # Reporter and error lines made up for the test.
     metrics = log_df(spark, ["a.b = 1.5", "x = -2", "==========", "y = 1.", "z =  3",
                              "sp ace = 1", "m = 7\n"], logger="enrich.metrics")
     assert sorted((r.metric, r.value) for r in metric_readings(metrics).collect()) == \

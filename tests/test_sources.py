@@ -84,6 +84,8 @@ def write_csv(text: str) -> str:
 
 
 def test_csv_edge_cases(spark):
+    # A made-up export with deliberately odd lines: quotes, an empty field, a blank
+    # line, spaces and CRLF line ends.
     path = write_csv('iban,identifier\r\n01,"a"\r\n02,\r\n\r\n 03 , b \r\n')
     got = sorted(tuple(r) for r in read_accounts_csv(spark, path).collect())
     assert got == [(" 03 ", " b "), ("01", '"a"'), ("02", None)]
@@ -101,7 +103,7 @@ def lines(spark, rows):
 
 
 def test_export_lines_follow_the_same_rules(spark):
-    # The header is skipped whatever it says; one trailing CR is removed.
+    # Made-up export lines.  The header is skipped whatever it says; one trailing CR is removed.
     df = lines(spark, [(1, "f", 1, "IBAN,IDENTIFIER"), (2, "f", 2, '01,"a"\r'),
                        (3, "f", 3, "02,"), (4, "f", 4, "\r"), (5, "f", 5, " 03 , b "),
                        (6, "f", 6, "04,x\r\r")])
