@@ -35,11 +35,14 @@ def rejected(events: DataFrame) -> DataFrame:
 
 def with_high_mark(events: DataFrame, order: str = "seq", ts: str = "event_ts",
                    width: int | None = None,
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                   first_flag: str | None = None) -> DataFrame:
     """Add ``high_mark``: the largest ``ts`` among rows with a smaller ``order``
-    (null for the first row)."""
+    (null for the first row).  ``first_flag`` names an optional column that is
+    true on one row per ``order`` value (to skip redelivered copies)."""
     return prefix_aggregate(events, F.col(ts), "high_mark", order=order, how="max",
-                            width=width, rows_per_block=rows_per_block)
+                            width=width, rows_per_block=rows_per_block,
+                            first_flag=first_flag)
 
 
 def late_rows(events: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS,
@@ -48,11 +51,11 @@ def late_rows(events: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS,
     with ``high_mark`` and ``lag_seconds``.
 
     Copies share their original's seq and event time, so they cannot change any
-    high mark: marks are computed over all rows and only the (few) late rows are
-    de-duplicated, which saves a full shuffle of the table by seq.
+    high mark: marks are computed over all rows in one pass that also keeps one
+    row per seq, without a separate shuffle to remove copies.
     """
     lag = (F.unix_micros("high_mark") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
-    return (with_high_mark(events, width=width)
+    return (with_high_mark(events, width=width, first_flag="_first")
+            .where(F.col("_first")).drop("_first")
             .withColumn("lag_seconds", lag)
-            .where(F.col("lag_seconds") > F.lit(float(late_after_seconds)))
-            .dropDuplicates(["seq"]))
+            .where(F.col("lag_seconds") > F.lit(float(late_after_seconds))))

@@ -62,22 +62,23 @@ FROM h WHERE hm - us > 600000000
 
 def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: rows, distinct events, redeliveries, late rows, invalid keys
-    and amounts, and null amounts."""
+    and amounts, and null amounts.
+
+    One pass computes every row's high mark and marks one row per seq, so all
+    counts come from a single aggregate without a separate de-duplication."""
     cards = _cards(spark, data_dir)
-    rows = cards.groupBy(day_start("event_ts").alias("day_start")).agg(
-        F.count(F.lit(1)).alias("row_count"))
     lag_us = F.unix_micros("high_mark") - F.unix_micros("event_ts")
-    events = (with_high_mark(drop_redelivered(cards))
-              .withColumn("_late", F.coalesce(lag_us > LATE_AFTER_SECONDS * 1_000_000,
-                                              F.lit(False)))
-              .withColumn("_reason", rejection_reason())
-              .groupBy(day_start("event_ts").alias("day_start"))
-              .agg(F.count(F.lit(1)).alias("events"),
-                   F.count(F.when(F.col("_late"), 1)).alias("late"),
-                   F.count(F.when(F.col("_reason") == "bad_iban", 1)).alias("bad_iban"),
-                   F.count(F.when(F.col("_reason") == "bad_amount", 1)).alias("bad_amount"),
-                   F.count(F.when(F.col("amount").isNull(), 1)).alias("null_amount")))
-    return (rows.join(events, "day_start")
+    first = F.col("_first")
+    late = first & F.coalesce(lag_us > LATE_AFTER_SECONDS * 1_000_000, F.lit(False))
+    reason = rejection_reason()
+    return (with_high_mark(cards, first_flag="_first")
+            .groupBy(day_start("event_ts").alias("day_start"))
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.count(F.when(first, 1)).alias("events"),
+                 F.count(F.when(late, 1)).alias("late"),
+                 F.count(F.when(first & (reason == "bad_iban"), 1)).alias("bad_iban"),
+                 F.count(F.when(first & (reason == "bad_amount"), 1)).alias("bad_amount"),
+                 F.count(F.when(first & F.col("amount").isNull(), 1)).alias("null_amount"))
             .select("day_start", "row_count", "events",
                     (F.col("row_count") - F.col("events")).alias("redelivered"),
                     "late", "bad_iban", "bad_amount", "null_amount"))
