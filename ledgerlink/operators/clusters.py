@@ -47,6 +47,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets differ (one join, stops at the first difference)."""
+    both = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"],
+                                                "full_outer")
+    return both.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of the
     node's connected component.  ``nodes`` has column ``node``; ``edges`` has
@@ -55,10 +62,9 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> Data
     current = _canonical(edges).where(F.col("u") != F.col("v")).checkpoint()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
+        changed = _differ(nxt, current)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
