@@ -66,3 +66,38 @@ def test_csv_folder_as_a_typed_stream(spark):
     q.awaitTermination()
     assert sorted(tuple(r) for r in spark.table("csv_stream_test").collect()) == \
         [("01", "x"), ("02", None)]
+
+
+def test_hot_iban_partition_is_split_when_the_join_shuffles(spark, data_root):
+    """With broadcasting off, adaptive execution splits the hot iban's partition
+    of the card side (skew thresholds scaled down to the test data)."""
+    from ledgerlink.operators.enrich import enrich_join
+    from ledgerlink.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    folder = tempfile.mkdtemp(prefix="skew-")
+    read_table(spark, data_dir, "card_events").repartition(8).write.parquet(
+        f"{folder}/card_events.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = enrich_join(read_table(spark, folder, "card_events"),
+                         read_table(spark, data_dir, "accounts"))
+        rows = df.collect()
+        plan = plan_of(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    expected = enrich_join(read_table(spark, data_dir, "card_events"),
+                           read_table(spark, data_dir, "accounts")).count()
+    assert len(rows) == expected
