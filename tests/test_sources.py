@@ -125,3 +125,19 @@ def test_register_and_scan_by_name(spark):
     assert register(df, "accounts_by_name").collect() == spark.table("accounts_by_name").collect()
     joined = spark.sql("SELECT a.identifier FROM accounts_by_name a WHERE a.iban = '01'")
     assert [r[0] for r in joined.collect()] == ["x"]
+
+
+def test_catalog_lists_every_report():
+    from ledgerlink.plans import catalog
+    names = catalog()
+    for name in ["enrich_join", "card_sessions_per_iban", "merge_account_exports",
+                 "enrich_connected_streams_job", "log_levels_per_hour"]:
+        assert name in names
+    assert all(not n.startswith("_") for n in names)
+
+
+def test_command_line_writes_a_report(spark, data_root):
+    from ledgerlink.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/levels"
+    assert main(["log_levels_per_hour", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
