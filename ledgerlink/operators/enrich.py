@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.operators.ordered import DEFAULT_ROWS_PER_BLOCK, prefix_aggregate
+from ledgerlink.session import checkpoint_root
 
 
 class MissingKeyError(LookupError):
@@ -56,6 +57,14 @@ def enrich_join(cards: DataFrame, accounts: DataFrame, key: str = "iban") -> Dat
 
 
 # --------------------------------------------------------------------------- lookup
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's checkpoint folder and read it from there,
+    so a result used by several jobs (a check and the query it guards) is computed
+    once and survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def missing_keys(cards: DataFrame, snapshot: DataFrame, key: str = "iban") -> DataFrame:
     """Distinct card keys (null included) with no row in ``snapshot``."""
     return cards.select(key).distinct().join(snapshot.select(key), key, "left_anti")
@@ -89,7 +98,7 @@ def enrich_lookup(cards: DataFrame, accounts: DataFrame, key: str = "iban",
     Fails with :class:`MissingKeyError` if any card key (null, spaced and malformed
     ones included) has no account.  Repeated account rows never multiply cards.
     """
-    snapshot = last_wins_snapshot(accounts, key)
+    snapshot = materialized(last_wins_snapshot(accounts, key))
     require_keys(cards, snapshot, key)
     return lookup(cards, snapshot, key).select(*keep, key, "amount", "identifier")
 
