@@ -16,4 +16,20 @@ Every operator accepts batch input; the ones that make sense on unbounded input
 also accept streaming DataFrames.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Functions of this package that run inside Spark tasks (pandas state
+    functions, the async lookup adapter, sketch summaries) are pickled by value,
+    so Python workers need not be able to import the package."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

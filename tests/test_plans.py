@@ -101,3 +101,34 @@ def test_hot_iban_partition_is_split_when_the_join_shuffles(spark, data_root):
     expected = enrich_join(read_table(spark, data_dir, "card_events"),
                            read_table(spark, data_dir, "accounts")).count()
     assert len(rows) == expected
+
+
+def test_python_in_tasks_runs_when_workers_cannot_import_the_package(tmp_path):
+    """A session started elsewhere (the package only on the driver's sys.path) can
+    still run the operators that ship Python functions to tasks."""
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+import asyncio
+from pyspark.sql import SparkSession
+from ledgerlink.operators.async_lookup import enrich_async
+from ledgerlink.operators.sketches import heavy_hitters
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").getOrCreate())
+df = spark.createDataFrame([("hot",)] * 50 + [(str(i),) for i in range(50)], "iban string")
+assert [r.iban for r in heavy_hitters(df, "iban", 0.2, 0.01).collect()] == ["hot"]
+async def look(ctx, row):
+    await asyncio.sleep(0)
+    return row["iban"].upper()
+assert enrich_async(df, look).where("identifier = 'HOT'").count() == 50
+print("ok")
+"""
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True,
+                          text=True, timeout=600,
+                          env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.strip().endswith("ok")
