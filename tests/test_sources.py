@@ -141,3 +141,16 @@ def test_command_line_writes_a_report(spark, data_root):
     out = tempfile.mkdtemp(prefix="cli-") + "/levels"
     assert main(["log_levels_per_hour", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_last_wins_by_file_order_over_csv_files(spark):
+    from ledgerlink.operators.enrich import last_wins_snapshot
+    folder = tempfile.mkdtemp(prefix="csv-order-")
+    # Made-up exports: day 2 changes A and adds C; within a file the later A wins.
+    with open(f"{folder}/accounts_1.csv", "w") as f:
+        f.write("iban,identifier\nA,new\nB,b\nA,last\n")
+    with open(f"{folder}/accounts_2.csv", "w") as f:
+        f.write("iban,identifier\nC,c\nA,final\n")
+    df = read_accounts_csv(spark, folder, with_position=True)
+    got = sorted(tuple(r) for r in last_wins_snapshot(df, order="pos").collect())
+    assert got == [("A", "final"), ("B", "b"), ("C", "c")]
