@@ -132,3 +132,12 @@ print("ok")
                           env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
     assert done.returncode == 0, done.stderr[-2000:]
     assert done.stdout.strip().endswith("ok")
+
+
+def test_work_dirs_live_under_the_sessions_checkpoint_folder(spark):
+    from ledgerlink.session import checkpoint_root, work_dir
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert checkpoint_root(spark) == root.rstrip("/")
+    first, second = work_dir(spark, "job"), work_dir(spark, "job")
+    assert first.startswith(root.rstrip("/") + "/ledgerlink/job-") and first != second
+    assert spark.range(3).checkpoint().count() == 3
