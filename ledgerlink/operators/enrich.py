@@ -130,10 +130,12 @@ def connect_streams(cards: DataFrame, accounts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- as-of
 def as_of_account(cards: DataFrame, accounts: DataFrame, key: str = "iban",
                   width: int | None = None,
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Point-in-time lookup: each card gets the identifier and seq of the latest
     account row of its key with a smaller seq (``account_seq``); both null when
-    there is none or the key is null.  Order is seq, never event time.
+    there is none or the key is null.  Order is seq, never event time.  ``keep``
+    adds card columns (such as ``event_ts``) to the output.
     """
     tagged = connect_streams(cards, accounts)
     account_struct = F.when(F.col("side") == "account",
@@ -143,10 +145,10 @@ def as_of_account(cards: DataFrame, accounts: DataFrame, key: str = "iban",
                              rows_per_block=rows_per_block)
     matched = (keyed.where(F.col("side") == "card")
                .select("seq", key, "amount", F.col("_prev.i").alias("identifier"),
-                       F.col("_prev.s").alias("account_seq")))
+                       F.col("_prev.s").alias("account_seq"), *keep))
     unkeyed = (cards.where(F.col(key).isNull())
                .select("seq", key, "amount", F.lit(None).cast("string").alias("identifier"),
-                       F.lit(None).cast("long").alias("account_seq")))
+                       F.lit(None).cast("long").alias("account_seq"), *keep))
     return matched.unionByName(unkeyed)
 
 
