@@ -154,3 +154,9 @@ def test_last_wins_by_file_order_over_csv_files(spark):
     df = read_accounts_csv(spark, folder, with_position=True)
     got = sorted(tuple(r) for r in last_wins_snapshot(df, order="pos").collect())
     assert got == [("A", "final"), ("B", "b"), ("C", "c")]
+
+
+def test_every_report_explains_itself():
+    from ledgerlink.plans import catalog
+    missing = [name for name, fn in catalog().items() if not (fn.__doc__ or "").strip()]
+    assert not missing
