@@ -47,31 +47,30 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _differ(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets differ (one join, stops at the first difference)."""
-    both = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"],
-                                                "full_outer")
-    return both.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+def _digest(edges: DataFrame) -> tuple:
+    """Number and order-free hash of the edges: equal for equal edge sets."""
+    code = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count("u"), F.bit_xor(code), F.sum(code.bitwiseAND(0xFFFFFFFF))).first())
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of the
-    node's connected component.  ``nodes`` has column ``node``; ``edges`` has
-    ``u, v``.  Raises if the rounds do not converge within ``max_rounds``."""
+def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(node, component)`` for every end of the edges ``u, v``, where ``component`` is
+    the smallest node of the node's connected component.  An edge from a node to itself
+    links nothing.  Raises if the rounds do not converge within ``max_rounds``."""
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges).where(F.col("u") != F.col("v")).checkpoint()
+    before = _digest(current)
     for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = _differ(nxt, current)
-        current = nxt
-        if not changed:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _digest(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its smallest node.
-    parent = _undirected(current).groupBy("u").agg(F.min("v").alias("m"))
-    return (nodes.join(parent, nodes["node"] == parent["u"], "left")
-            .select("node", F.least(F.col("node"), F.col("m")).alias("component")))
+    return (_undirected(current).groupBy("u").agg(F.min("v").alias("_least"))
+            .select(F.col("u").alias("node"), F.least("u", "_least").alias("component")))
 
 
 def shared_value_clusters(links: DataFrame, key: str = "iban",
@@ -90,8 +89,9 @@ def shared_value_clusters(links: DataFrame, key: str = "iban",
     edges = (usable.join(hub, value)
              .select(F.col(key).alias("u"), F.col("_hub").alias("v"))
              .where(F.col("u") != F.col("v")))
-    nodes = usable.select(F.col(key).alias("node")).distinct()
-    comp = components(nodes, edges)
+    nodes = usable.select(F.col(key).alias("_key")).distinct()
+    comp = (nodes.join(components(edges), F.col("_key") == F.col("node"), "left")
+            .select(F.col("_key").alias("node"), F.coalesce("component", "_key").alias("component")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comp.join(sizes, "component")
             .select(F.col("node").alias(key), F.col("component").alias("cluster"),
