@@ -9,15 +9,14 @@ second that it takes.  The order changes the work, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField
 
-from ledgerlink.llm.text import (SpanHasher, mix, owner, per_text, text_slices, with_text_columns,
+from ledgerlink.llm.text import (SpanHasher, column_bytes, mix, owner, per_text, repeated, with_text_columns,
                                  word_spans)
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -26,15 +25,6 @@ _LOWER = np.isin(np.arange(256), np.arange(97, 123))
 _LINE_END = np.arange(256) == 10
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, whether it occurs again anywhere, and whether it occurred before."""
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    again, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    again[order[1:][same]] = again[order[:-1][same]] = later[order[1:][same]] = True
-    return again, later
-
-
 def text_figures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """For each text: its words, their characters, symbols, repeated lines and words in
     repeated three-word windows."""
@@ -45,14 +35,14 @@ def text_figures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]
     letters = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=letters[1:])
 
-    repeated = np.zeros(len(word), bool)
+    covered = np.zeros(len(word), bool)
     if len(word) > 2:
         inside = text[2:] == text[:-2]
         window = mix(mix(word[:-2] + tag[text[:-2]]) + word[1:-1]) * np.uint64(3) + word[2:]
-        again, _ = _repeated(window[inside])
+        again, _ = repeated(window[inside])
         first = np.flatnonzero(inside)[again]
         for i in range(3):
-            repeated[first + i] = True
+            covered[first + i] = True
 
     breaks = np.flatnonzero(_LINE_END[data])
     line_ends = np.sort(np.concatenate([breaks, offsets[1:]]))
@@ -61,11 +51,11 @@ def text_figures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]
     full = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     a, b = line_starts[full], line_ends[full]
     of = np.searchsorted(offsets, a, side="right") - 1
-    _, later = _repeated(mix(hashes(a, b) + tag[of]))
+    _, later = repeated(mix(hashes(a, b) + tag[of]))
     return {"n_words": np.diff(firsts), "word_chars": per_text(letters[ends] - letters[starts], firsts),
             "n_symbols": per_text(_SYMBOL[data], offsets),
             "n_dup_lines": np.bincount(of[later], minlength=len(offsets) - 1),
-            "n_repeat_words": per_text(repeated, firsts),
+            "n_repeat_words": per_text(covered, firsts),
             "n_lines": np.bincount(of, minlength=len(offsets) - 1)}
 
 
@@ -98,23 +88,18 @@ RULES: dict[str, Rule] = {"repeated_lines": repeated_lines, "many_symbols": many
                           "mostly_capitals": mostly_capitals, "many_exclamations": many_exclamations}
 
 
-def rank_rules(docs: DataFrame, rules: dict[str, Rule], text: str = "text", sample: int = 2000) -> list[str]:
+def rank_rules(docs: DataFrame, rules: dict[str, Rule], text: str = "text", sample: int = 500) -> list[str]:
     """Names of the rules in the order in which to try them: by texts rejected for each
-    second of work on ``sample`` texts of the table.  Only the order depends on them."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches, text):
-            starts, _, firsts = word_spans(data, offsets)
-            rows = []
-            for name, rule in rules.items():
-                began = time.perf_counter()
-                rejected = int(rule(data, offsets, np.diff(firsts)).sum())
-                rows.append((name, time.perf_counter() - began, rejected))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["rule", "seconds", "rejected"])
-
-    found = (docs.select(text).limit(sample).mapInArrow(measure, "rule string, seconds double, rejected long")
-             .groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("rate")).collect())
-    rate = {r["rule"]: r["rate"] or 0.0 for r in found}
-    return sorted(rules, key=lambda name: -rate.get(name, 0.0))
+    second of work on the first ``sample`` texts of the table.  Only the order of work
+    depends on them."""
+    data, offsets = column_bytes(pa.array([r[0] for r in docs.select(text).take(sample)], pa.string()))
+    words = np.diff(word_spans(data, offsets)[2])
+    rate = {}
+    for name, rule in rules.items():
+        began = time.perf_counter()
+        rejected = int(rule(data, offsets, words).sum())
+        rate[name] = rejected / (time.perf_counter() - began)
+    return sorted(rules, key=lambda name: -rate[name])
 
 
 def with_quality(docs: DataFrame, text: str = "text", rules: dict[str, Rule] = RULES,

@@ -16,6 +16,7 @@ from ledgerlink.llm.encoding import encode_texts
 from ledgerlink.llm.html_text import train_extractor, with_main_text
 from ledgerlink.llm.jaccard import near_duplicates
 from ledgerlink.llm.mixing import mix_sources
+from ledgerlink.llm.passages import remove_repeated_passages
 from ledgerlink.llm.quality import with_quality
 from ledgerlink.llm.secrets import with_secrets
 from ledgerlink.llm.token_counts import count_tokens
@@ -107,3 +108,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     return with_main_text(pages, train_extractor(pages)).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur again."""
+    return remove_repeated_passages(table(spark, data_dir, "documents"), length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

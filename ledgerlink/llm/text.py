@@ -136,3 +136,12 @@ def per_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=total[1:])
     return np.diff(total[firsts])
+
+
+def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, whether it occurs again anywhere, and whether it occurred before."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    again, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = later[order[1:][same]] = True
+    return again, later

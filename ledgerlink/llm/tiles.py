@@ -68,6 +68,23 @@ def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows from batches sorted by ``key``, with no key in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        part = pa.Table.from_batches(held)
+        keys = part[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield part.slice(0, cut)
+        held = part.slice(cut).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class Groups:
     """Rows of a tile that are linked, by a number that linked rows share."""
 
