@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -76,13 +76,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                  *(pa.array((found[n] - base).astype(np.int32)) for n in ("first", "last"))],
                 ["gram", "whole", "row", "first", "last"])
 
-    same, alike = Window.partitionBy("gram", "whole"), Window.partitionBy("gram")
-    found = (texts.mapInArrow(find, "gram long, whole long, row long, first int, last int").repartition("gram")
-             .select("*", F.count("*").over(same).alias("times"),
-                     F.row_number().over(same.orderBy("row", "first")).alias("number"),
-                     (F.min("whole").over(alike) != F.max("whole").over(alike)).alias("differ"))
-             .withColumn("open", F.col("differ") & (F.col("number") == 1))
-             .where("times > 1 OR open").select("gram", "row", "first", "last", "times", "open").checkpoint())
+    every = texts.mapInArrow(find, "gram long, whole long, row long, first int, last int")
+    # Counts are summed before they are sent, and joins can split an anchor that very many
+    # texts share, so no task has to read all places of one anchor.
+    shared = (every.groupBy(F.col("gram").alias("_gram"))
+              .agg(F.count("*").alias("_n"), (F.min("whole") != F.max("whole")).alias("differ")).where("_n > 1"))
+    found = every.join(shared, F.col("gram") == F.col("_gram")).drop("_gram", "_n").checkpoint()
+    kinds = (found.groupBy("gram", "whole").agg(
+        F.count("*").alias("times"), F.first("differ").alias("differ"),
+        *(F.first(c).alias(c) for c in ("row", "first", "last"))).checkpoint())
+    again = kinds.where("times > 1").select(F.col("gram").alias("_gram"), F.col("whole").alias("_whole"))
+    whole = found.join(again, (F.col("gram") == F.col("_gram")) & (F.col("whole") == F.col("_whole")), "left_semi")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "_text"):
@@ -114,12 +118,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                  pa.array((first + inner[upto] + length).astype(np.int32))] if len(hit) else
                 [pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())], ["row", "start", "end"])
 
-    asked = (found.where("open").groupBy("row")
+    asked = (kinds.where("differ").groupBy("row")
              .agg(F.collect_list(F.struct("gram", "first", "last")).alias("asked")).withColumnRenamed("row", "_row"))
     edges = (texts.join(asked, F.col("row") == F.col("_row")).mapInArrow(
         cut_out, "gram long, row long, first int, stretch binary")
         .repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "row long, start int, end int"))
-    spans = (found.where("times > 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    spans = (whole.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
              .unionByName(edges).groupBy(F.col("row").alias("_row"))
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
