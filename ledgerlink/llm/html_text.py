@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlink.llm.text import text_slices
+from ledgerlink.session import checkpoint_root
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _TOKEN = re.compile(r"[a-z]+")
@@ -235,12 +236,13 @@ def train_extractor(pages: DataFrame, id_col: str = "page_id", text: str = "html
             yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())), pa.array(y)], ["x", "label"])
 
     spark = pages.sparkSession
+    checkpoint_root(spark)
     share = min(1.0, max_pages / max(1, pages.count()))
     drawn = pages.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30))).select(text)
     x, y = examples(_written_pages())
     written = spark.createDataFrame([(r, v) for r, v in zip(x.tolist(), y.tolist())], "x array<double>, label double")
     rows = (drawn.mapInArrow(extract, "x array<double>, label double").unionByName(written)
-            .select(array_to_vector("x").alias("features"), "label").coalesce(4))
+            .repartition(4).checkpoint().select(array_to_vector("x").alias("features"), "label"))
     model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=11).fit(rows)
     return TreeModel([(w, *_as_arrays(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees)])
 
