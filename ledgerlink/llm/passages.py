@@ -80,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     # Counts are summed before they are sent, and joins can split an anchor that very many
     # texts share, so no task has to read all places of one anchor.
     shared = (every.groupBy(F.col("gram").alias("_gram"))
-              .agg(F.count("*").alias("_n"), (F.min("whole") != F.max("whole")).alias("differ")).where("_n > 1"))
+              .agg(F.count("*").alias("_n"), (F.min("whole") != F.max("whole")).alias("differ")).where("_n > 1").checkpoint())
     found = every.join(shared, F.col("gram") == F.col("_gram")).drop("_gram", "_n").checkpoint()
     kinds = (found.groupBy("gram", "whole").agg(
         F.count("*").alias("times"), F.first("differ").alias("differ"),
