@@ -47,7 +47,7 @@ def split_chunk(chunk: bytes) -> tuple[bytes, list[bytes], bytes] | None:
 class ChunkEncoder:
     """Encodes many texts at a time; remembers chunks up to ``max_bytes`` of text."""
 
-    def __init__(self, content: str, max_bytes: int = 8 << 20):
+    def __init__(self, content: str, max_bytes: int = 4 << 20):
         self._words = WordEncoder(content)
         self._max = max_bytes
         self._held = 0

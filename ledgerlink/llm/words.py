@@ -34,7 +34,7 @@ class WordEncoder:
     At most ``max_words`` words are remembered; beyond that the memory starts afresh.
     """
 
-    def __init__(self, content: str, max_words: int = 600_000):
+    def __init__(self, content: str, max_words: int = 300_000):
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
