@@ -107,6 +107,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ordered = (rows.mapInArrow(extract, "label int, place long, features binary")
                .repartition(1).sortWithinPartitions("place", "features"))
     found = ordered.mapInArrow(learn, "features binary, weights binary, bias double").first()
+    if found is None:  # Spark skips the task when it knows that there are no rows
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), float(np.log(0.5 / 1.5)), bits)
     return ToxicityModel(np.frombuffer(found["features"], np.int32),
                          np.frombuffer(found["weights"], np.float64), found["bias"], bits)
 
