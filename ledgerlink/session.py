@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,19 +69,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Each call returns a new path, so reruns never see an earlier run's files.
     """
     return f"{checkpoint_root(spark)}/ledgerlink/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder for Python-side files (reports, logs); returns it."""
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p

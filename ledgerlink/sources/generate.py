@@ -65,7 +65,8 @@ def paced_event_stream(spark: SparkSession, num_keys: int, keys_per_batch: int,
 def stop_when_exhausted(query: StreamingQuery, num_keys: int, keys_per_batch: int,
                         timeout_s: float = 600.0) -> None:
     """Stop a query fed by :func:`paced_event_stream` after the batch that delivers
-    the last key has completed."""
+    the last key has completed.  Raises :class:`TimeoutError` if that takes longer than
+    ``timeout_s`` seconds."""
     import time
 
     needed = -(-max(0, int(num_keys)) // max(1, int(keys_per_batch)))
@@ -75,9 +76,11 @@ def stop_when_exhausted(query: StreamingQuery, num_keys: int, keys_per_batch: in
             raise query.exception()
         done = max((p["batchId"] for p in query.recentProgress), default=-1)
         if done + 1 >= needed:
-            break
+            query.stop()
+            return
         time.sleep(0.2)
     query.stop()
+    raise TimeoutError(f"not all {num_keys} keys were delivered within {timeout_s:g} s")
 
 
 def generated_events_sql(num_keys: int, seed: int = 42) -> str:
