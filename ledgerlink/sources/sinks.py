@@ -3,6 +3,8 @@ per-micro-batch writes for ``foreachBatch``."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,19 +41,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
     """Write one micro-batch's rows under ``<path>/batch_id=<id>`` exactly once.
 
-    ``foreachBatch`` may replay a batch after a failure.  A batch whose folder was
-    already committed (it has ``_SUCCESS``) is skipped; otherwise the rows are
-    written, and an earlier failed attempt left only uncommitted temporary files
-    that readers ignore.  Nothing is deleted.  Returns whether rows were written.
+    ``foreachBatch`` may replay a batch after a failure.  Each attempt writes to a hidden
+    folder of its own, which gets the batch's name only when it is complete.  A batch that
+    has its folder is skipped; what a broken attempt left is ignored by readers.  Nothing
+    is deleted.  Returns whether rows were written.
     """
-    target = f"{path}/{BATCH_COLUMN}={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    spark, target = df.sparkSession, f"{path}/{BATCH_COLUMN}={batch_id}"
+    if path_exists(spark, target):
         return False
-    writer = df.write.mode("append")
-    if fmt == "text":
-        writer.text(target)
-    else:
-        writer.format(fmt).save(target)
+    attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(attempt)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(to_path(attempt), to_path(target)):
+        raise OSError(f"cannot rename {attempt} to {target}")
     return True
 
 
