@@ -45,3 +45,14 @@ def hash32(*parts: Column | str) -> Column:
 def random_int(bound: int, *parts: Column | str) -> Column:
     """A uniform-looking integer in ``[0, bound)`` derived from ``hash32(parts)``."""
     return (hash32(*parts) % bound).cast("int")
+
+
+# Characters with the Unicode property White_Space, and the hyphen.
+_SPACES_AND_HYPHENS = "[\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}-]"
+
+
+def repaired_key(key: str = "iban") -> Column:
+    """``key`` without white space and hyphens, padded with zeros to 24 digits; null when
+    anything but 1 to 24 ASCII digits remains."""
+    digits = F.regexp_replace(key, _SPACES_AND_HYPHENS, "")
+    return F.when(digits.rlike(r"\A[0-9]{1,24}\z"), F.lpad(digits, 24, "0"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators.joins import BROADCAST_MAX_ROWS, join_small
 from ledgerlink.session import checkpoint_root
+from ledgerlink.sources.csv_files import export_rows
 
 DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -117,3 +118,34 @@ def merge_exports(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
         series = order.where(F.col("step") == step).select("series")
         table = apply_export(table, export, series, broadcast_series=small).checkpoint()
     return table.select("series", "iban", "identifier", "since_file")
+
+
+def enrich_from_exports(cards: DataFrame, classified: DataFrame) -> DataFrame:
+    """Cards whose iban is in an export file current on the UTC day of their event time, with
+    ``identifier`` and ``file_name``.
+
+    ``classified`` comes from :func:`~ledgerlink.sources.csv_files.split_lines`.  The first
+    YYYY-MM-DD in a file's name is its date, the rest of the name its series; in each series
+    the latest file dated on or before the day is current, also if it has no valid line.  An
+    iban takes its last line in a file, and among files the latest date, then the largest
+    name.  Files without a date are not used.
+    """
+    day = F.regexp_extract("file_name", DATE_PATTERN, 0)
+    at = F.instr(F.col("file_name"), F.col("_day"))
+    series = F.concat(F.substring(F.col("file_name"), F.lit(1), at - 1),
+                      F.substring(F.col("file_name"), at + 10, F.length("file_name")))
+    files = (classified.select("file_name").distinct().withColumn("_day", day).where("_day != ''")
+             .select("file_name", F.try_to_date("_day").alias("_from"), series.alias("_series"))
+             .where(F.col("_from").isNotNull())
+             .withColumn("_until", F.lead("_from").over(Window.partitionBy("_series").orderBy("_from", "file_name"))))
+    entries = (export_rows(classified).where(F.col("iban").isNotNull()).groupBy("file_name", "iban")
+               .agg(F.max(F.struct("line_no", "identifier")).alias("_last")))
+    # Days that have cards: one row per day, so the files current on each are few as well.
+    card_day = F.to_date("event_ts")
+    days = cards.select(card_day.alias("_card_day")).distinct()
+    current = days.join(files, (F.col("_from") <= F.col("_card_day"))
+                        & (F.col("_until").isNull() | (F.col("_card_day") < F.col("_until"))))
+    best = F.max(F.struct("_from", "file_name", F.col("_last.identifier").alias("identifier"))).alias("_best")
+    found = entries.join(current, "file_name").groupBy("_card_day", "iban").agg(best)
+    return (cards.withColumn("_card_day", card_day).join(found, ["_card_day", "iban"])
+            .select("seq", "iban", "amount", "_best.identifier", "_best.file_name"))

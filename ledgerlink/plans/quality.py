@@ -6,9 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.keys import is_valid_amount, is_valid_key, repaired_key
 from ledgerlink.functions.time import day_start
+from ledgerlink.operators.enrich import last_wins_snapshot, lookup
 from ledgerlink.operators.quality import (LATE_AFTER_SECONDS, drop_redelivered, late_rows,
                                           rejected, rejection_reason, with_high_mark)
+from ledgerlink.session import work_dir
+from ledgerlink.sources.sinks import read_route, write_routed
 from ledgerlink.sources.tables import read_table
 
 
@@ -33,6 +37,33 @@ FROM card_events WHERE ({_REASON_SQL}) IS NOT NULL
 """
 
 
+def repair_quarantined_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card events set aside for a bad iban, once per seq, whose iban can be restored (white
+    space and hyphens removed, lost zeros put back) to one that has an account; with that
+    account's last identifier.  All others are written to a quarantine table."""
+    taken = _cards(spark, data_dir).where(~is_valid_key("iban")).dropDuplicates(["seq"])
+    snapshot = last_wins_snapshot(read_table(spark, data_dir, "accounts"))
+    holds = F.col("_matched") & is_valid_amount("amount")
+    routed = (lookup(taken.withColumnRenamed("iban", "raw_iban").withColumn("iban", repaired_key("raw_iban")), snapshot)
+              .withColumn("route", F.when(holds, F.lit("output")).otherwise(F.lit("quarantine"))).drop("_matched"))
+    path = work_dir(spark, "repaired_cards")
+    write_routed(routed, "route", path)
+    return read_route(spark, path, routed.drop("route").schema, "route", "output",
+                      ["seq", "event_ts", "raw_iban", "iban", "amount", "identifier"])
+
+
+REPAIR_QUARANTINED_CARDS_SQL = """
+WITH bad AS (
+  SELECT DISTINCT seq, event_ts, iban AS raw_iban, amount,
+         regexp_replace(iban, '[\\x{9}-\\x{D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}-]', '', 'g') AS k
+  FROM card_events WHERE iban IS NULL OR NOT regexp_full_match(iban, '[0-9]{24}')),
+last AS (SELECT iban, arg_max(struct_pack(i := identifier), seq).i AS identifier FROM accounts GROUP BY iban)
+SELECT seq, make_timestamp(epoch_us(event_ts)) AS event_ts, raw_iban, last.iban, amount, identifier
+FROM bad JOIN last ON regexp_full_match(k, '[0-9]{1,24}') AND lpad(k, 24, '0') = last.iban
+WHERE amount BETWEEN 0 AND 4999
+"""
+
+
 def drop_redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seq: redelivered copies removed, repeated ibans kept."""
     return drop_redelivered(_cards(spark, data_dir))

@@ -18,6 +18,8 @@ CARD_EVENTS = struct(("seq", L), ("event_ts", TS), ("iban", S), ("amount", I))
 ACCOUNTS = struct(("seq", L), ("event_ts", TS), ("iban", S), ("identifier", S))
 SERVICE_REPLIES = struct(("iban", S), ("identifier", S), ("delay_ms", I))
 ACCOUNT_FILE_LINES = struct(("line_id", L), ("file_name", S), ("line_no", I), ("line", S))
+SERVICE_REQUESTS = struct(("request_id", L), ("requested_at", TS), ("iban", S), ("amount", I),
+                          ("delay_ms", I), ("repeat_delay_ms", I))
 JOB_LOG_LINES = struct(("line_id", L), ("logged_at", TS), ("level", S), ("logger", S),
                        ("thread", S), ("message", S))
 
@@ -27,6 +29,7 @@ TABLES = {
     "service_replies": SERVICE_REPLIES,
     "account_file_lines": ACCOUNT_FILE_LINES,
     "job_log_lines": JOB_LOG_LINES,
+    "service_requests": SERVICE_REQUESTS,
 }
 
 # Records of the enrichment jobs.

@@ -38,7 +38,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                partition_by: tuple[str, ...] = ()) -> bool:
     """Write one micro-batch's rows under ``<path>/batch_id=<id>`` exactly once.
 
     ``foreachBatch`` may replay a batch after a failure.  Each attempt writes to a hidden
@@ -50,7 +51,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     if path_exists(spark, target):
         return False
     attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(attempt)
+    df.write.format(fmt).partitionBy(*partition_by).save(attempt)
     to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.rename(to_path(attempt), to_path(target)):

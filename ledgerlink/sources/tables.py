@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from ledgerlink.schemas import TABLES
 
 
+# A long backlog is read over several micro-batches of at most this many files.
+FILES_PER_BATCH = 1000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -20,7 +24,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of table ``name``: the folder ``<data_dir>/<name>.parquet``
     when it is one (a table written by Spark, or a folder receiving new files),
     else the single file of that name in ``data_dir``."""

@@ -1,0 +1,87 @@
+"""Two streams in one arrival order, whatever their micro-batches hold.
+
+Card and account rows share one order, ``seq``.  Each stream is read in that order, but a
+micro-batch may hold more of one stream than of the other.  :class:`Arrivals` writes every
+row down as it comes and releases the order in slices: a row is released once both streams
+have passed it, so a job sees the same history however the input was cut.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlink.schemas import TAGGED, L, struct
+from ledgerlink.sources.sinks import BATCH_COLUMN, path_exists, read_batches, write_batch
+
+PROGRESS = struct(("cards_to", L), ("accounts_to", L))
+# Batch id of what is released when the input has ended; no micro-batch gets this far.
+END = 2 ** 62 - 1
+
+
+class Slice(NamedTuple):
+    """``ready``: the next rows of the order, complete on both sides.  ``late``: rows of this
+    batch that come after their place in the order was released (redelivered copies); None
+    if there are none."""
+
+    ready: DataFrame
+    late: DataFrame | None
+
+
+class Arrivals:
+    """Rows of :func:`~ledgerlink.operators.enrich.connect_streams`, stored under ``path``.
+
+    Each row is written once.  A slice is a range of ``seq``, which the Parquet statistics
+    of the stored batches narrow down to the files that hold it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def until(self, batch_id: int) -> DataFrame:
+        """Every row that came with ``batch_id`` or before."""
+        return read_batches(self.spark, f"{self.path}/rows", TAGGED).where(F.col(BATCH_COLUMN) <= batch_id)
+
+    def _progress(self, batch_id: int) -> tuple[int | None, int | None]:
+        folder = f"{self.path}/progress/{BATCH_COLUMN}={batch_id}"
+        if not path_exists(self.spark, folder):
+            return None, None
+        return tuple(self.spark.read.schema(PROGRESS).parquet(folder).first())
+
+    def add(self, batch: DataFrame, batch_id: int) -> Slice:
+        """Store a micro-batch and return what it releases.  A replayed batch releases the
+        same rows again."""
+        if path_exists(self.spark, f"{self.path}/progress/{BATCH_COLUMN}={END}"):
+            raise RuntimeError("the input of this job was declared ended; start a new job for new rows")
+        write_batch(batch.select(*TAGGED.names), f"{self.path}/rows", batch_id)
+        rows = self.until(batch_id)
+        own = rows.where(F.col(BATCH_COLUMN) == batch_id)
+        cards_to, accounts_to, first = own.agg(
+            F.max(F.when(F.col("side") == "card", F.col("seq"))),
+            F.max(F.when(F.col("side") == "account", F.col("seq"))), F.min("seq")).first()
+        before = self._progress(batch_id - 1)
+        now = tuple(max((x for x in pair if x is not None), default=None)
+                    for pair in zip(before, (cards_to, accounts_to)))
+        write_batch(self.spark.createDataFrame([now], PROGRESS), f"{self.path}/progress", batch_id)
+        low, high = _released(before), _released(now)
+        ready = rows.where(F.lit(False) if high is None else F.col("seq") < high)
+        if low is None:
+            return Slice(ready.drop(BATCH_COLUMN), None)
+        late = own.where(F.col("seq") < low).drop(BATCH_COLUMN) if first is not None and first < low else None
+        return Slice(ready.where(F.col("seq") >= low).drop(BATCH_COLUMN), late)
+
+    def end(self) -> DataFrame:
+        """Declare the input ended and return the rows that still waited for the other side."""
+        rows = self.until(END)
+        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+        progress = (None, None) if last is None else self._progress(last)
+        write_batch(self.spark.createDataFrame([progress], PROGRESS), f"{self.path}/progress", END)
+        low = _released(progress)
+        return (rows if low is None else rows.where(F.col("seq") >= low)).drop(BATCH_COLUMN)
+
+
+def _released(progress: tuple[int | None, int | None]) -> int | None:
+    """The seq below which both streams are complete; None while one has not begun."""
+    return None if None in progress else min(progress)

@@ -19,9 +19,8 @@ because it only looks at batches older than itself.
 Cost: every batch scans the newest base once (filtered to its keys) plus at most
 ``compact_every`` deltas, so the work per batch grows with the total state.  That
 suits large micro-batches (replays, backfills, hourly loads), where the batch is
-comparable to the state.  For small, frequent batches over a large key space,
-Spark's state store with point lookups (the ``pandas`` engine of the connected
-streams job, or a built-in stateful aggregation) is the better fit.
+comparable to the state.  For small, frequent batches over a large key space, a
+built-in stateful aggregation is the better fit.
 """
 
 from __future__ import annotations

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from ledgerlink.session import build_session
 
-TABLES = ["card_events", "accounts", "service_replies", "account_file_lines", "job_log_lines"]
+TABLES = ["card_events", "accounts", "service_replies", "account_file_lines", "job_log_lines",
+          "service_requests"]
 
 
 @pytest.fixture(scope="session")
