@@ -153,3 +153,12 @@ def test_card_state_equals_a_sequential_fold(spark, rows, width):
     assert sorted(map(tuple, got), key=repr) == expect
     got = E.finish_merge(E.merge_card_account(E.connect_streams(cards, accounts))).collect()
     assert sorted(map(tuple, got), key=repr) == fix(merged)
+
+
+def test_an_outlying_order_value_does_not_widen_the_blocks(spark):
+    from ledgerlink.operators.ordered import block_width
+    rows = spark.range(100_000).withColumnRenamed("id", "seq")
+    for far in (rows, rows.unionByName(spark.createDataFrame([(10 ** 15,)], "seq long"))):
+        width = block_width(far, "seq", rows_per_block=5_000)
+        largest = far.groupBy(F.expr(f"seq div {width}")).count().agg(F.max("count")).first()[0]
+        assert 2_500 <= largest <= 6_000
