@@ -4,13 +4,13 @@ A session starts at a key's first event and after every gap of more than ``gap``
 between consecutive event times.  Computing it with one window per key would put
 a hot key's whole history in one task, so it runs in two levels:
 
-1. rows are cut into fixed time buckets; inside each ``(key, bucket)`` a window
-   finds the session *fragments* (runs without a long gap) and aggregates them;
-2. a window over the much smaller fragment table (per key, ordered by start)
-   stitches fragments whose gap is at most ``gap`` into sessions.
+1. rows are aggregated per ``(key, time bucket)``; a bucket is no longer than ``gap``, so
+   the events in it belong to one session;
+2. a window over the much smaller bucket table (per key, ordered by start) joins buckets
+   whose gap is at most ``gap`` into sessions.
 
-The result is exact for any bucket width; narrower buckets spread a hot key over
-more tasks.  Late rows simply land in the bucket of their own event time.
+Rows are combined before the shuffle, also those of a hot key.  Late rows simply land in
+the bucket of their own event time.
 """
 
 from __future__ import annotations
@@ -27,21 +27,13 @@ def sessions(events: DataFrame, key: str = "iban", ts: str = "event_ts", value:
     is null when all are null.
     """
     gap_us = int(gap_seconds) * 1_000_000
-    bucket_us = int(bucket_seconds) * 1_000_000
+    bucket_us = max(1, min(int(bucket_seconds) * 1_000_000, gap_us))
     rows = (events.where(F.col(key).isNotNull())
             .select(key, F.unix_micros(F.col(ts)).alias("_us"), F.col(value).alias("_v"))
             .withColumn("_b", F.expr(f"(_us - pmod(_us, {bucket_us})) div {bucket_us}")))
-    # RANGE frames make rows with equal event times behave alike whatever their
-    # order: each sees the previous *distinct* time, and all get one fragment id.
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    prev = F.max("_us").over(in_bucket.rangeBetween(Window.unboundedPreceding, -1))
-    starts = F.when(prev.isNull() | ((F.col("_us") - prev) > gap_us), 1).otherwise(0)
-    fragments = (rows.withColumn("_start", starts)
-                 .withColumn("_frag", F.sum("_start").over(
-                     in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-                 .groupBy(key, "_b", "_frag")
-                 .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"),
-                      F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_t")))
+    fragments = rows.groupBy(key, "_b").agg(
+        F.min("_us").alias("_s"), F.max("_us").alias("_e"),
+        F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_t"))
     by_key = Window.partitionBy(key).orderBy("_s")
     prev_end = F.lag("_e").over(by_key)
     new_session = F.when(prev_end.isNull() | ((F.col("_s") - prev_end) > gap_us), 1).otherwise(0)
