@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlink.operators.joins import BROADCAST_MAX_ROWS, join_small
-from ledgerlink.session import checkpoint_root
+from ledgerlink.schemas import I, S, struct
+from ledgerlink.session import work_dir
 from ledgerlink.sources.csv_files import export_rows
 
 DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+STAGED = struct(("file_name", S), ("iban", S), ("identifier", S), ("series", S), ("step", I))
 
 
 def series_of(file_name: str = "file_name"):
@@ -49,10 +50,10 @@ def file_changes(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     snaps = file_snapshots(rows)
     order = file_order(rows if files is None else files).where(F.col("prev_file").isNotNull()) \
         .select(F.col("file_name").alias("_cur"), F.col("prev_file").alias("_prev"))
-    cur = join_small(snaps, order.select(F.col("_cur").alias("file_name")), "file_name") \
+    cur = snaps.join(order.select(F.col("_cur").alias("file_name")), "file_name") \
         .select(F.col("file_name").alias("_f"), F.col("iban").alias("_ci"),
                 F.col("identifier").alias("new_identifier"))
-    prev = join_small(snaps, order.withColumnRenamed("_prev", "file_name"), "file_name") \
+    prev = snaps.join(order.withColumnRenamed("_prev", "file_name"), "file_name") \
         .select(F.col("_cur").alias("_g"), F.col("iban").alias("_pi"),
                 F.col("identifier").alias("old_identifier"))
     both = cur.join(prev, (F.col("_f") == F.col("_g")) & F.col("_ci").eqNullSafe(F.col("_pi")),
@@ -68,7 +69,7 @@ def file_changes(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 
 def apply_export(table: DataFrame, export: DataFrame,
-                 series: DataFrame | None = None, broadcast_series: bool | None = None) -> DataFrame:
+                 series: DataFrame | None = None) -> DataFrame:
     """Apply one export file per series to the keyed table.
 
     ``table`` has ``series, iban, identifier, since_file``; ``export`` has
@@ -78,15 +79,10 @@ def apply_export(table: DataFrame, export: DataFrame,
     kept where the identifier is unchanged and set to this file otherwise.
     Applying the same file twice leaves the table unchanged.  ``series`` lists the
     series the files belong to (default: those with rows in ``export``); a listed
-    series without rows is emptied.  ``broadcast_series`` says whether the series
-    list is known to be small (``None``: count it first).
+    series without rows is emptied.
     """
     touched = (export if series is None else series).select("series").distinct()
-    if broadcast_series is None:
-        untouched = join_small(table, touched, "series", "left_anti")
-    else:
-        side = F.broadcast(touched) if broadcast_series else touched
-        untouched = table.join(side, "series", "left_anti")
+    untouched = table.join(touched, "series", "left_anti")
     old = table.select(F.col("series").alias("_s"), F.col("iban").alias("_i"),
                        F.col("identifier").alias("_old"), F.col("since_file").alias("_since"))
     joined = export.join(old, (F.col("series") == F.col("_s")) & F.col("iban").eqNullSafe(F.col("_i")),
@@ -100,23 +96,22 @@ def apply_export(table: DataFrame, export: DataFrame,
 
 def merge_exports(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Fold every export into the keyed table in date order (one step per file
-    generation, all series at once), checkpointing the table after each step.
+    generation, all series at once), checkpointing the table after each step.  The
+    exports are written once, a folder for each step, so a step reads only its own.
     ``files`` lists every file (default: the files that have rows); a file without
     rows empties its series."""
-    checkpoint_root(rows.sparkSession)
-    snaps = file_snapshots(rows)
+    spark = rows.sparkSession
+    folder = work_dir(spark, "export-steps")
     order = file_order(rows if files is None else files).checkpoint()
-    n_files, steps = order.agg(F.count(F.lit(1)), F.max("step")).first()
-    steps = steps or 0
-    small = n_files <= BROADCAST_MAX_ROWS
-    files_side = order.select("file_name", "series", "step")
-    staged = snaps.join(F.broadcast(files_side) if small else files_side, "file_name").checkpoint()
-    table = (rows.sparkSession.createDataFrame([], "series string, iban string, "
-                                                   "identifier string, since_file string"))
+    steps = order.agg(F.max("step")).first()[0] or 0
+    (file_snapshots(rows).join(order.select("file_name", "series", "step"), "file_name")
+     .write.partitionBy("step").parquet(folder))
+    staged = spark.read.schema(STAGED).parquet(folder)
+    table = spark.createDataFrame([], struct(("series", S), ("iban", S), ("identifier", S), ("since_file", S)))
     for step in range(1, steps + 1):
         export = staged.where(F.col("step") == step).drop("step")
         series = order.where(F.col("step") == step).select("series")
-        table = apply_export(table, export, series, broadcast_series=small).checkpoint()
+        table = apply_export(table, export, series).checkpoint()
     return table.select("series", "iban", "identifier", "since_file")
 
 

@@ -46,6 +46,12 @@ def test_join_reads_only_the_needed_columns(spark, small):
     assert plan.count("IsNotNull(iban)") >= 2
 
 
+def test_reports_read_their_table_no_more_than_needed(spark, small):
+    # Percentiles come from a histogram that is written once.
+    assert plan_of(activity.lookup_delay_stats(spark, small)).count("FileScan") == 0
+    assert plan_of(activity.metrics_snapshot(spark, small)).count("FileScan") == 1
+
+
 def test_row_windows_are_keyed_by_iban_and_block(spark, small):
     # Rows are windowed per (iban, block); only the small per-block carry table is
     # windowed per iban.
