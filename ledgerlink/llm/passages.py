@@ -6,7 +6,9 @@ where a hash of the next bytes is least.  Equal strings have the same anchor, so
 around equal anchors need to be compared, about one place in seventy bytes.  Neighbouring
 strings with one anchor form a stretch of text.  Where a whole stretch occurs again, so do
 all its strings.  Other stretches whose anchors occur again, such as those at the edges of
-a copied passage, are gathered by anchor and their strings compared one by one.
+a copied passage, are gathered by anchor and their strings compared one by one.  Where an
+anchor has very many places, its strings are counted by their hashes instead, so that no
+task needs all the texts around it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -25,6 +27,8 @@ from ledgerlink.session import checkpoint_root
 
 #: Bytes hashed at an anchor.
 ANCHOR_BYTES = 64
+#: The most places of one anchor whose texts are gathered in one task.
+GATHERED_PLACES = 1000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -78,13 +82,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
 
     every = texts.mapInArrow(find, "gram long, whole long, row long, first int, last int")
     # Counts are summed before they are sent, and joins can split an anchor that very many
-    # texts share, so no task has to read all places of one anchor.
+    # texts share, so no task has to read all places of such an anchor.
     shared = (every.groupBy(F.col("gram").alias("_gram"))
-              .agg(F.count("*").alias("_n"), (F.min("whole") != F.max("whole")).alias("differ")).where("_n > 1").checkpoint())
+              .agg(F.count("*").alias("_n"), (F.min("whole") != F.max("whole")).alias("differ"))
+              .where("_n > 1").withColumn("many", F.col("_n") > GATHERED_PLACES).checkpoint())
     found = every.join(shared, F.col("gram") == F.col("_gram")).drop("_gram", "_n").checkpoint()
     kinds = (found.groupBy("gram", "whole").agg(
-        F.count("*").alias("times"), F.first("differ").alias("differ"),
-        *(F.first(c).alias(c) for c in ("row", "first", "last"))).checkpoint())
+        F.count("*").alias("times"), *(F.first(c).alias(c) for c in ("differ", "many", "row", "first", "last"))).checkpoint())
     again = kinds.where("times > 1").select(F.col("gram").alias("_gram"), F.col("whole").alias("_whole"))
     whole = found.join(again, (F.col("gram") == F.col("_gram")) & (F.col("whole") == F.col("_whole")), "left_semi")
 
@@ -118,23 +122,42 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                  pa.array((first + inner[upto] + length).astype(np.int32))] if len(hit) else
                 [pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())], ["row", "start", "end"])
 
-    asked = (kinds.where("differ").groupBy("row")
-             .agg(F.collect_list(F.struct("gram", "first", "last")).alias("asked")).withColumnRenamed("row", "_row"))
-    edges = (texts.join(asked, F.col("row") == F.col("_row")).mapInArrow(
-        cut_out, "gram long, row long, first int, stretch binary")
-        .repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "row long, start int, end int"))
+    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, "_text"):
+            asked = rows.column(rows.schema.get_field_index("asked"))
+            each, flat = owner(asked.offsets.to_numpy() - asked.offsets[0].as_py()), asked.flatten()
+            first, last = (flat.field(i).to_numpy().astype(np.int64) for i in (1, 2))
+            count = last - first + 1
+            each = np.repeat(each, count)
+            inner = np.arange(len(each)) + np.repeat(first - np.cumsum(count) + count, count)
+            start = offsets[each] + inner
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(SpanHasher(data)(start, start + length).view(np.int64)),
+                 rows.column(rows.schema.get_field_index("row")).take(pa.array(each)), pa.array(inner.astype(np.int32))],
+                ["string", "row", "start"])
+
+    def around(anchors: Column) -> DataFrame:
+        asked = (kinds.where(F.col("differ") & anchors).groupBy(F.col("row").alias("_row"))
+                 .agg(F.collect_list(F.struct("gram", "first", "last")).alias("asked")))
+        return texts.join(asked, F.col("row") == F.col("_row"))
+
+    edges = (around(~F.col("many")).mapInArrow(cut_out, "gram long, row long, first int, stretch binary")
+             .repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "row long, start int, end int"))
+    strings = around(F.col("many")).mapInArrow(hash_strings, "string long, row long, start int")
+    twice = strings.groupBy(F.col("string").alias("_string")).agg(F.count("*").alias("_n")).where("_n > 1")
+    common = strings.join(twice, F.col("string") == F.col("_string"), "left_semi")
     spans = (whole.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-             .unionByName(edges).groupBy(F.col("row").alias("_row"))
+             .unionByName(edges).unionByName(common.select("row", "start", (F.col("start") + length).alias("end")))
+             .groupBy(F.col("row").alias("_row"))
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "_text"):
             change = np.zeros(len(data) + 1, np.int64)
-            spans = rows.column(rows.schema.get_field_index("spans")).to_pylist()
-            for base, found_spans in zip(offsets.tolist(), spans):
-                for s in found_spans or ():
-                    change[base + s["start"]] += 1
-                    change[base + s["end"]] -= 1
+            spans = rows.column(rows.schema.get_field_index("spans"))
+            base, flat = offsets[owner(spans.offsets.to_numpy() - spans.offsets[0].as_py())], spans.flatten()
+            np.add.at(change, base + flat.field(0).to_numpy(), 1)
+            np.add.at(change, base + flat.field(1).to_numpy(), -1)
             gone = np.cumsum(change[:-1]) > 0
             upto = np.concatenate([[0], np.cumsum(gone)])
             begins = gone.copy()
