@@ -25,6 +25,8 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: An equals sign that gives a value to the name before it, unlike those that end a string.
+_ASSIGNS = re.compile(r"=(?=[^=])")
 _SENSITIVE = re.compile(r"(?ai:key|secret|token|passw|credential|auth|bearer|private|signature)")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Identifiers of everyday code and configuration, known to the compressor beforehand.
@@ -53,17 +55,28 @@ class SecretScanner:
         return found + [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
 
     def novel(self, text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        """Strings in sensitive context that the text around them does not explain."""
+        """Strings in sensitive context that the text around them does not explain.
+
+        In ``name=value`` the value is such a string, and the name is part of its context.
+        Where no value is reported, the whole is measured as one string.
+        """
         out = []
         for m in _CANDIDATE.finditer(text):
             a, b = m.span()
-            word = m.group()
-            if not (_DIGIT.search(word) and _LETTER.search(word)) or any(s < b and a < e for _, s, e in known):
-                continue
-            if _SENSITIVE.search(text, max(0, a - self._near), a) and self._added(text, a, b) >= self._novelty * (b - a):
-                out.append(("novel", a, b))
+            cuts = [a, *(c.end() for c in _ASSIGNS.finditer(text, a, b)), b]
+            parts = [(x, y) for x, y in zip(cuts, cuts[1:]) if y - x >= 16] if len(cuts) > 2 else []
+            found = [p for p in parts if self._is_novel(text, *p, known)]
+            if not found and self._is_novel(text, a, b, known):
+                found = [(a, b)]
+            out += [("novel", *p) for p in found]
         return out
 
+    def _is_novel(self, text: str, a: int, b: int, known: list[tuple[str, int, int]]) -> bool:
+        return bool(_DIGIT.search(text, a, b) and _LETTER.search(text, a, b)
+                    and not any(s < b and a < e for _, s, e in known)
+                    and _SENSITIVE.search(text, max(0, a - self._near), a)
+                    and self._added(text, a, b) >= self._novelty * (b - a))
+
     def _added(self, text: str, a: int, b: int) -> int:
         """Compressed bytes that the string adds to the text on both sides of it."""
         around = (text[max(0, a - self._context):a] + text[b:b + self._context]).encode("utf-8", "replace")
