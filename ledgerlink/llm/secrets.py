@@ -29,6 +29,10 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _ASSIGNS = re.compile(r"=(?=[^=])")
 _SENSITIVE = re.compile(r"(?ai:key|secret|token|passw|credential|auth|bearer|private|signature)")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+#: What may stand between the lines of one key, also where the key is a string in code.
+_BREAK = re.compile(r"""(?:\s|\\|["'+])*""")
+#: The short last line of a key block.
+_LAST_LINE = re.compile(r"""(?:\s|\\[nr]|["'+])+([A-Za-z0-9+/=]{1,15})(?=(?:\s|\\[nr]|["'+])+-----END)""")
 #: Identifiers of everyday code and configuration, known to the compressor beforehand.
 IDENTIFIERS = (b"import return function const class public private static void string integer "
                b"username password secret token api_key access_key client_id client_secret "
@@ -37,6 +41,10 @@ IDENTIFIERS = (b"import return function const class public private static void s
                b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 2024-01-01T00:00:00 ")
 
 
+def _overlaps(spans: list[tuple[str, int, int]], a: int, b: int) -> bool:
+    return any(s < b and a < e for _, s, e in spans)
+
+
 class SecretScanner:
     """Finds spans ``(kind, start, end)`` in code points, the end exclusive.
 
@@ -58,23 +66,31 @@ class SecretScanner:
         """Strings in sensitive context that the text around them does not explain.
 
         In ``name=value`` the value is such a string, and the name is part of its context.
-        Where no value is reported, the whole is measured as one string.
+        Where no value is reported, the whole is measured as one string.  A string that
+        follows another one in sensitive context, as the lines of a key do, shares that context.
         """
-        out = []
+        out, upto = [], -1
         for m in _CANDIDATE.finditer(text):
             a, b = m.span()
+            follows = upto >= 0 and _BREAK.fullmatch(text, upto, a) is not None
             cuts = [a, *(c.end() for c in _ASSIGNS.finditer(text, a, b)), b]
             parts = [(x, y) for x, y in zip(cuts, cuts[1:]) if y - x >= 16] if len(cuts) > 2 else []
-            found = [p for p in parts if self._is_novel(text, *p, known)]
-            if not found and self._is_novel(text, a, b, known):
+            found = [p for p in parts if self._is_novel(text, *p, known, follows)]
+            if not found and self._is_novel(text, a, b, known, follows):
                 found = [(a, b)]
             out += [("novel", *p) for p in found]
+            if found and (last := _LAST_LINE.match(text, b)) and not _overlaps(known, *last.span(1)):
+                out.append(("novel", *last.span(1)))
+            if follows or found or _overlaps(known, a, b) or self._in_context(text, a):
+                upto = b
         return out
 
-    def _is_novel(self, text: str, a: int, b: int, known: list[tuple[str, int, int]]) -> bool:
+    def _in_context(self, text: str, a: int) -> bool:
+        return _SENSITIVE.search(text, max(0, a - self._near), a) is not None
+
+    def _is_novel(self, text: str, a: int, b: int, known: list[tuple[str, int, int]], follows: bool) -> bool:
         return bool(_DIGIT.search(text, a, b) and _LETTER.search(text, a, b)
-                    and not any(s < b and a < e for _, s, e in known)
-                    and _SENSITIVE.search(text, max(0, a - self._near), a)
+                    and not _overlaps(known, a, b) and (follows or self._in_context(text, a))
                     and self._added(text, a, b) >= self._novelty * (b - a))
 
     def _added(self, text: str, a: int, b: int) -> int:
