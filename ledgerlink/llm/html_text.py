@@ -1,7 +1,7 @@
 """Extract the main text of web pages.
 
 A page becomes a tree of elements.  Gradient-boosted trees judge every element by how
-dense the text below it is, the words in its attributes, its depth, what stands beside it
+dense the text below it is, the words that name it, its depth, what stands beside it
 and what stands above it.  The judgements are then made consistent: of all choices in which
 nothing is kept below something dropped, the one with the highest total is taken.
 
@@ -29,6 +29,7 @@ from ledgerlink.llm.text import text_slices
 from ledgerlink.session import checkpoint_root
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 _TOKEN = re.compile(r"[a-z]+")
 #: Elements without content, and those whose content is not markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -36,7 +37,10 @@ RAW = frozenset("script style textarea title noscript template iframe".split())
 #: Elements that flow inside a line; all others start and end a block.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img input ins kbd label mark q s samp "
                    "small span strong sub sup time tt u var wbr".split())
-#: Elements and words in attributes that tell what surrounds an article, or the article itself.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Attributes that name the part of the page that an element is; others hold addresses and data.
+NAMING = frozenset("class id role".split())
+#: Elements and words in naming attributes that tell what surrounds an article, or the article itself.
 AROUND_TAGS = frozenset("nav footer aside form head button select menu dialog".split()) | RAW
 ARTICLE_TAGS = frozenset("article main".split())
 AROUND_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -58,6 +62,15 @@ class Page:
     pieces: list[tuple[int, str | None]] = field(default_factory=list)
 
 
+def naming_words(tag: str, attributes: str) -> frozenset:
+    """Words that name a part of the page.  Headings and elements inside a line have none:
+    their names tell what they speak of, and they belong to the text that they stand in."""
+    if "=" not in attributes or tag in INLINE or tag in HEADINGS:
+        return frozenset()
+    return frozenset(word for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in NAMING
+                     for word in _TOKEN.findall(value.lower()))
+
+
 def parse_page(source: str) -> Page:
     """Read HTML as browsers do in the main: unknown ends are ignored, missing ones implied."""
     page, open_, at = Page(), [0], 0
@@ -91,7 +104,7 @@ def parse_page(source: str) -> Page:
                     break
         page.parent.append(open_[-1])
         page.tag.append(tag)
-        page.words.append(frozenset(_TOKEN.findall(m[3].lower())) if "=" in m[3] else frozenset())
+        page.words.append(naming_words(tag, m[3]))
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(source, at)
             at = end.start() if end else len(source)
