@@ -7,20 +7,24 @@ that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlink.llm.chat import format_conversations, read_conversations
 from ledgerlink.llm.embeddings import duplicate_vectors
 from ledgerlink.llm.encoding import encode_texts
 from ledgerlink.llm.html_text import train_extractor, with_main_text
 from ledgerlink.llm.jaccard import near_duplicates
 from ledgerlink.llm.mixing import mix_sources
 from ledgerlink.llm.passages import remove_repeated_passages
+from ledgerlink.llm.phrases import collocations
 from ledgerlink.llm.quality import with_quality
 from ledgerlink.llm.secrets import with_secrets
 from ledgerlink.llm.token_counts import count_tokens
 from ledgerlink.llm.toxicity import train_toxicity, with_toxicity
+from ledgerlink.llm.whitening import fit_whitening, whiten
 
 #: Weights of the sources in order of their names, repeated as needed.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -114,3 +118,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur again."""
     return remove_repeated_passages(table(spark, data_dir, "documents"), length=200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: What :func:`phrase_collocations` returns, counted phrase by phrase in SQL.
+COLLOCATIONS_SQL = (Path(__file__).parent / "collocations.sql").read_text(encoding="utf-8")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents")).withColumnRenamed("group", "lang")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training, read the texts back, and sum up what they hold: turns
+    with a digest of roles and texts, what is learned, and the length of the formatted text."""
+    back = read_conversations(format_conversations(turns))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(said, "").cast("binary"), 256).alias("turns_sha256"),
+                       F.char_length("learned_text").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("learned_text").cast("binary"), 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four whitened coordinates of largest variance of every embedding."""
+    rows = table(spark, data_dir, "embeddings")
+    return whiten(rows, fit_whitening(rows))
