@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.time import MICROS
 from ledgerlink.schemas import I, S, struct
 from ledgerlink.session import work_dir
 from ledgerlink.sources.csv_files import export_rows
@@ -136,7 +137,7 @@ def enrich_from_exports(cards: DataFrame, classified: DataFrame) -> DataFrame:
     entries = (export_rows(classified).where(F.col("iban").isNotNull()).groupBy("file_name", "iban")
                .agg(F.max(F.struct("line_no", "identifier")).alias("_last")))
     # Days that have cards: one row per day, so the files current on each are few as well.
-    card_day = F.to_date("event_ts")
+    card_day = F.date_from_unix_date(F.floor(F.unix_micros("event_ts") / MICROS["day"]).cast("int"))
     days = cards.select(card_day.alias("_card_day")).distinct()
     current = days.join(files, (F.col("_from") <= F.col("_card_day"))
                         & (F.col("_until").isNull() | (F.col("_card_day") < F.col("_until"))))

@@ -4,12 +4,14 @@ per-micro-batch writes for ``foreachBatch``."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
@@ -38,28 +40,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def _record_folder(spark: SparkSession, path: str):
+    """The folder of commit records below ``path``, and its file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_committed")
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder with the complete rows of each batch written by :func:`write_batch`."""
+    folder, fs = _record_folder(spark, path)
+    if not fs.exists(folder):
+        return {}
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+    found: dict[int, str] = {}
+    for batch, _, attempt in (name.partition("-") for name in names):
+        found.setdefault(int(batch), f"{path}/{BATCH_COLUMN}={batch}/{ATTEMPT_COLUMN}={attempt}")
+    return found
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                 partition_by: tuple[str, ...] = ()) -> bool:
-    """Write one micro-batch's rows under ``<path>/batch_id=<id>`` exactly once.
+    """Write one micro-batch's rows below ``path`` exactly once.
 
-    ``foreachBatch`` may replay a batch after a failure.  Each attempt writes to a hidden
-    folder of its own, which gets the batch's name only when it is complete.  A batch that
-    has its folder is skipped; what a broken attempt left is ignored by readers.  Nothing
-    is deleted.  Returns whether rows were written.
+    ``foreachBatch`` may replay a batch after a failure.  Each attempt writes to a folder of
+    its own, and an empty file that names batch and attempt commits it afterwards.  Creating
+    that file is the only step that has to be atomic, so object stores will do: no folder is
+    renamed.  A committed batch is skipped; readers ignore what a broken attempt left, and
+    nothing is deleted.  Returns whether rows were written.
     """
-    spark, target = df.sparkSession, f"{path}/{BATCH_COLUMN}={batch_id}"
-    if path_exists(spark, target):
+    spark, attempt = df.sparkSession, uuid.uuid4().hex
+    if batch_id in committed_batches(spark, path):
         return False
-    attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
-    df.write.format(fmt).partitionBy(*partition_by).save(attempt)
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(to_path(attempt), to_path(target)):
-        raise OSError(f"cannot rename {attempt} to {target}")
+    df.write.format(fmt).partitionBy(*partition_by).save(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    folder, fs = _record_folder(spark, path)
+    fs.mkdirs(folder)
+    if not fs.createNewFile(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{batch_id}-{attempt}")):
+        raise OSError(f"cannot commit batch {batch_id} in {path}")
     return True
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read every batch written by :func:`write_batch`, with its ``batch_id``."""
+def read_batches(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                 only: Callable[[int], bool] | None = None) -> DataFrame:
+    """Read the committed batches of :func:`write_batch`, or ``only`` those whose id passes, with
+    their ``batch_id``."""
     full = StructType(list(schema.fields)).add(BATCH_COLUMN, "long")
-    return spark.read.schema(full).parquet(path)
+    folders = [folder for batch, folder in committed_batches(spark, path).items() if only is None or only(batch)]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return (spark.read.schema(StructType(list(full.fields)).add(ATTEMPT_COLUMN, "string")).option("basePath", path)
+            .format(fmt).load(folders).select(full.names))

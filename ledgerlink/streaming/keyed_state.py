@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlink.sources.sinks import BATCH_COLUMN, path_exists, write_batch
+from ledgerlink.sources.sinks import BATCH_COLUMN, committed_batches, read_batches, write_batch
 
 LATEST = 2 ** 62
 
@@ -42,48 +42,21 @@ class KeyedStateTable:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.key, self.order, self.compact_every = key, order, max(1, compact_every)
 
-    def _read(self, kind: str) -> DataFrame:
-        full = StructType(list(self.schema.fields)).add(BATCH_COLUMN, "long")
-        return self.spark.read.schema(full).parquet(f"{self.path}/{kind}")
+    def _read(self, kind: str, low: int, high: int) -> DataFrame:
+        """Rows of the batches after ``low`` and before ``high``."""
+        return read_batches(self.spark, f"{self.path}/{kind}", self.schema, only=lambda b: low < b < high)
 
     def _latest(self, df: DataFrame) -> DataFrame:
         cols = [c for c in self.schema.names if c != self.key]
         best = F.max(F.struct(self.order, *[c for c in cols if c != self.order])).alias("_l")
         return df.groupBy(self.key).agg(best).select(self.key, *[f"_l.{c}" for c in cols])
 
-    def _base_before(self, batch_id: int) -> int | None:
-        """Newest complete base written by a batch older than ``batch_id``."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(f"{BATCH_COLUMN}="):
-                b = int(name.split("=", 1)[1])
-                if b < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS")):
-                    found.append(b)
-        return max(found) if found else None
-
     def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
         """State as of the end of batch ``batch_id - 1``; only ``keys`` if given."""
-        base = self._base_before(batch_id)
-        parts = []
-        low = -1
-        if base is not None:
-            parts.append(self._read("base").where(F.col(BATCH_COLUMN) == base))
-            low = base
-        if path_exists(self.spark, f"{self.path}/deltas"):
-            parts.append(self._read("deltas").where(
-                (F.col(BATCH_COLUMN) > low) & (F.col(BATCH_COLUMN) < batch_id)))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        base = max((b for b in committed_batches(self.spark, f"{self.path}/base") if b < batch_id), default=-1)
+        rows = self._read("deltas", base, batch_id)
+        if base >= 0:
+            rows = rows.unionByName(self._read("base", base - 1, base + 1))
         rows = rows.drop(BATCH_COLUMN)
         if keys is not None:
             rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
