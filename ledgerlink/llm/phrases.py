@@ -5,10 +5,11 @@ longest phrase, padded where the sentence part ends.  Only these longest windows
 counted.  A ROLLUP over their columns then sums them for every shorter prefix, so the
 occurrences of all phrases, of single words and of all words come from one table.
 
-Most long windows occur a few times only.  A phrase cannot be frequent if two neighbouring
-words in it are rarely neighbours, so a window ends early at such a pair.  Which pairs are
-frequent is known from a bitmap of fixed size: a rare pair may pass it by chance, which
-costs a row, but a frequent one always passes, so no count changes.
+Most long windows occur a few times only.  A phrase cannot be frequent if two or three
+neighbouring words in it rarely stand together, so a window ends early at such words.  Which
+words, pairs and triples are frequent is known from a bitmap of fixed size: a rare one may
+pass it by chance, which costs a row, but a frequent one always passes, so no count of
+interest changes.
 """
 
 from __future__ import annotations
@@ -28,12 +29,19 @@ from ledgerlink.session import checkpoint_root
 PART_END = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 WORD_END = PART_END | np.isin(np.arange(256), list(b" \t"))
 
-#: A window is counted within about this much text before it is shuffled.
-SLICE_BYTES = 4 << 20
+#: Runs of up to so many words have to be frequent for a window to go on.
+GATED = 3
 #: The score is an integer share of this number.
 SCALE = 2_000_000
 
 
+def _lead(values: np.ndarray, ahead: int) -> np.ndarray:
+    """The value that comes ``ahead`` places later; zero or false beyond the end."""
+    out = np.zeros_like(values)
+    out[:max(0, len(values) - ahead)] = values[ahead:]
+    return out
+
+
 class _Words:
     """The words of many texts, and which of them follow each other in a sentence part."""
 
@@ -47,13 +55,18 @@ class _Words:
         self.followed[:-1] = ((parts[self.ends[:-1]] == parts[self.starts[1:]]) & (self.of[1:] == self.of[:-1]))
         self.groups = rows.column(0).dictionary_encode()
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word, the next one and their group."""
-        word = SpanHasher(self.data)(self.starts, self.ends)
+    def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2, ... words from each word on: a hash of them with their group, and whether
+        they stand in one sentence part."""
         names = self.groups.dictionary.to_pylist()
         seed = np.array([crc32(g.encode()) for g in names], np.uint64)[self.groups.indices.to_numpy()]
-        follower = np.append(word[1:], np.uint64(0))[:len(word)]
-        return mix(word * np.uint64(0x9FB21C651E98DF25) + (follower ^ seed[self.of]))
+        word = mix(SpanHasher(self.data)(self.starts, self.ends) + seed[self.of])
+        run, inside = word, np.ones(len(word), bool)
+        yield run, inside
+        for ahead in range(1, longest):
+            run = mix(run * np.uint64(0x9FB21C651E98DF25) + _lead(word, ahead))
+            inside = inside & _lead(self.followed, ahead - 1)
+            yield run, inside
 
     def codes(self) -> tuple[np.ndarray, pa.Array]:
         """Each word as a number, and the words that the numbers stand for."""
@@ -65,24 +78,30 @@ class _Words:
         return coded.indices.to_numpy(), coded.dictionary
 
 
-def _probes(pair, bits: int):
-    """The two places of a pair in a bitmap of ``2 ** bits`` bits; for arrays and columns."""
+def _places(hashed, bits: int):
+    """The two places of a hash in a bitmap of ``2 ** bits`` bits; for arrays and columns."""
     low = (1 << bits) - 1
-    if isinstance(pair, Column):
-        return [pair.bitwiseAND(low), F.shiftrightunsigned(pair, 64 - bits)]
-    return [(pair & np.uint64(low)).astype(np.int64), (pair >> np.uint64(64 - bits)).astype(np.int64)]
+    if isinstance(hashed, Column):
+        return [hashed.bitwiseAND(low), F.shiftrightunsigned(hashed, 64 - bits)]
+    return [(hashed & np.uint64(low)).astype(np.int64), (hashed >> np.uint64(64 - bits)).astype(np.int64)]
+
 
+def _marked(bitmap: np.ndarray, hashed: np.ndarray, bits: int) -> np.ndarray:
+    one, two = ((bitmap[p >> 5] >> (p & 31).astype(np.uint32)) & 1 == 1 for p in _places(hashed, bits))
+    return one & two
 
-def _frequent_pairs(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """A bitmap in which every pair of neighbours that occurs ``min_count`` times is marked."""
+
+def _frequent(texts: DataFrame, min_count: int, longest: int, bits: int) -> np.ndarray:
+    """A bitmap in which each run of up to ``longest`` words is marked that occurs
+    ``min_count`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, "text", SLICE_BYTES):
-            words = _Words(rows, data, offsets)
-            pair, n = np.unique(words.pairs()[words.followed], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "n"])
+        for rows, data, offsets in text_slices(batches, "text"):
+            runs = [run[inside] for run, inside in _Words(rows, data, offsets).runs(longest)]
+            found, n = np.unique(np.concatenate(runs), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
-    place = F.explode(F.array(*_probes(F.col("pair"), bits)))
-    cells = (texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    place = F.explode(F.array(*_places(F.col("hash"), bits)))
+    cells = (texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= min_count).select(place.alias("place"))
              .groupBy(F.shiftright("place", 5).cast("int").alias("cell"))
              .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 31))")).alias("bits")).toArrow())
@@ -92,26 +111,28 @@ def _frequent_pairs(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, frequent: np.ndarray, longest: int, bits: int) -> DataFrame:
-    """``group, w1, w2, ..., n``: how often each longest window occurs in a slice of the text."""
+    """``group, w1, w2, ..., n``: how often each longest window occurs in a slice of the text.
+    A rare word opens an empty window, which counts for its group only."""
     names = [f"w{i + 1}" for i in range(longest)]
     shared = texts.sparkSession.sparkContext.broadcast(frequent)  # 2 ** bits bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = shared.value
-        for rows, data, offsets in text_slices(batches, "text", SLICE_BYTES):
+        bitmap = shared.value
+        for rows, data, offsets in text_slices(batches, "text"):
             words = _Words(rows, data, offsets)
             if not len(words.starts):
                 continue
-            near = words.followed.copy()
-            for place in _probes(words.pairs(), bits):
-                near &= (marked[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1
             code, spelled = words.codes()
-            columns, inside = [words.groups.indices.to_numpy()[words.of], code], near
-            for ahead in range(1, longest):
-                lead = np.full(len(code), -1, code.dtype)
-                lead[:-ahead] = np.where(inside[:-ahead], code[ahead:], -1)
-                columns.append(lead)
-                inside = inside & np.append(near[ahead:], np.zeros(ahead, bool))[:len(near)]
+            columns = [words.groups.indices.to_numpy()[words.of]]
+            known = words.runs(min(longest, GATED))
+            for ahead in range(longest):
+                if ahead < GATED:
+                    run, inside = next(known)
+                    fits = inside & _marked(bitmap, run, bits)
+                if ahead:
+                    fits = fits & before & _lead(before, 1)
+                columns.append(np.where(fits, _lead(code, ahead), -1))
+                before = fits
             order = np.lexsort(columns[::-1])
             columns = [c[order] for c in columns]
             new = np.ones(len(order), bool)
@@ -130,17 +151,19 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", min_
     """``group, words, phrase, n``: every phrase of up to ``longest`` words that occurs at least
     ``min_count`` times in its group, and with ``words`` 0 how many words the group has."""
     texts = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).alias("text"))
-    windows = _windows(texts, _frequent_pairs(texts, min_count, bits), longest, bits)
+    windows = _windows(texts, _frequent(texts, min_count, min(longest, GATED), bits), longest, bits)
     names = windows.columns[1:-1]
     # The grouping id has one bit for each column that a level sums over, the last column lowest.
     level = F.grouping_id()
     summed = windows.rollup("group", *names).agg(F.sum("n").alias("n"), level.alias("level"))
-    kept, words = F.lit(False), F.lit(0)
+    whole = F.col("level") == (1 << longest) - 1
+    unpadded, words = whole, F.lit(0)
     for i, name in enumerate(names):
         here = F.col("level") == (1 << (longest - 1 - i)) - 1
-        kept = kept | (here & F.col(name).isNotNull() & (F.col("n") >= min_count))
+        unpadded = unpadded | (here & F.col(name).isNotNull())
         words = F.when(here, i + 1).otherwise(words)
-    return (summed.where(kept | (F.col("level") == (1 << longest) - 1))
+    # Stated apart from the count, the condition on columns is applied before rows are summed.
+    return (summed.where(unpadded & (F.col("n") >= F.when(whole, 1).otherwise(min_count)))
             .select("group", words.alias("words"), F.concat_ws(" ", *names).alias("phrase"), "n"))
 
 
@@ -153,7 +176,7 @@ def collocations(docs: DataFrame, text: str = "text", group: str = "lang", min_c
     lowest: one million for words that never occur apart.  A phrase is left out if a longer one
     around it occurs at least ``within_percent`` % as often.  Case is ignored for A-Z.  Texts
     that are null count as empty; rows without a group form the group ``und``.  ``bits`` sets
-    the size of the bitmap of frequent pairs and has no influence on results.
+    the size of the bitmap of frequent words and has no influence on results.
     """
     checkpoint_root(docs.sparkSession)
     counted = count_phrases(docs, text, group, min_count, longest, bits).checkpoint()
