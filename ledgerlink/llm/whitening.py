@@ -153,7 +153,8 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", components: int =
     if lengths is None:
         return None
     d, n = lengths
-    different = different.where(F.size("x") == d)
+    # A task adds up d * d products; it should read more numbers than that.
+    different = different.where(F.size("x") == d).coalesce(max(1, n // (8 * d)))
     sums = _totals(different, d, "decimal(38,0)", lambda x: x.astype(object).sum(axis=0) if np.abs(x).max() > 2 ** 40
                    else x.sum(axis=0))
     middle = [round(Fraction(s, n)) for s in sums]
