@@ -10,7 +10,9 @@ numbers that the context repeats add little, random keys nearly all they hold.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -41,8 +43,16 @@ IDENTIFIERS = (b"import return function const class public private static void s
                b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 2024-01-01T00:00:00 ")
 
 
-def _overlaps(spans: list[tuple[str, int, int]], a: int, b: int) -> bool:
-    return any(s < b and a < e for _, s, e in spans)
+class _Covered:
+    """What spans cover; whether they touch a range takes one search, however many there are."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        ordered = sorted((start, end) for _, start, end in spans)
+        self._starts = [start for start, _ in ordered]
+        self._reach = [0, *accumulate((end for _, end in ordered), max)]
+
+    def touches(self, a: int, b: int) -> bool:
+        return self._reach[bisect_left(self._starts, b)] > a
 
 
 class SecretScanner:
@@ -69,28 +79,28 @@ class SecretScanner:
         Where no value is reported, the whole is measured as one string.  A string that
         follows another one in sensitive context, as the lines of a key do, shares that context.
         """
-        out, upto = [], -1
+        covered, out, upto = _Covered(known), [], -1
         for m in _CANDIDATE.finditer(text):
             a, b = m.span()
             follows = upto >= 0 and _BREAK.fullmatch(text, upto, a) is not None
             cuts = [a, *(c.end() for c in _ASSIGNS.finditer(text, a, b)), b]
             parts = [(x, y) for x, y in zip(cuts, cuts[1:]) if y - x >= 16] if len(cuts) > 2 else []
-            found = [p for p in parts if self._is_novel(text, *p, known, follows)]
-            if not found and self._is_novel(text, a, b, known, follows):
+            found = [p for p in parts if self._is_novel(text, *p, covered, follows)]
+            if not found and self._is_novel(text, a, b, covered, follows):
                 found = [(a, b)]
             out += [("novel", *p) for p in found]
-            if found and (last := _LAST_LINE.match(text, b)) and not _overlaps(known, *last.span(1)):
+            if found and (last := _LAST_LINE.match(text, b)) and not covered.touches(*last.span(1)):
                 out.append(("novel", *last.span(1)))
-            if follows or found or _overlaps(known, a, b) or self._in_context(text, a):
+            if follows or found or covered.touches(a, b) or self._in_context(text, a):
                 upto = b
         return out
 
     def _in_context(self, text: str, a: int) -> bool:
         return _SENSITIVE.search(text, max(0, a - self._near), a) is not None
 
-    def _is_novel(self, text: str, a: int, b: int, known: list[tuple[str, int, int]], follows: bool) -> bool:
+    def _is_novel(self, text: str, a: int, b: int, covered: _Covered, follows: bool) -> bool:
         return bool(_DIGIT.search(text, a, b) and _LETTER.search(text, a, b)
-                    and not _overlaps(known, a, b) and (follows or self._in_context(text, a))
+                    and not covered.touches(a, b) and (follows or self._in_context(text, a))
                     and self._added(text, a, b) >= self._novelty * (b - a))
 
     def _added(self, text: str, a: int, b: int) -> int:
