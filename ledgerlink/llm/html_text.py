@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,8 +29,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerlink.llm.text import text_slices
 from ledgerlink.session import checkpoint_root
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
+# As in browsers, a quote starts a string only after "=", and a tag without an end takes the rest
+# of the page.  Nothing is read twice, so time follows the length of a page.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"""
+                  r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=(?:\s*+(?:"[^"]*+"|'[^']*+'))?+)*+)(?:>|\Z)""", re.S)
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'>/=])([^\s"'>/=]++)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""")
 _TOKEN = re.compile(r"[a-z]+")
 #: Elements without content, and those whose content is not markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -74,6 +78,12 @@ def naming_words(tag: str, attributes: str) -> frozenset:
 def parse_page(source: str) -> Page:
     """Read HTML as browsers do in the main: unknown ends are ignored, missing ones implied."""
     page, open_, at = Page(), [0], 0
+    opened: Counter = Counter()
+
+    def close(i: int) -> None:
+        opened.subtract(page.tag[element] for element in open_[i:])
+        del open_[i:]
+
     while at < len(source):
         m = _TAG.search(source, at)
         if m is None:
@@ -90,15 +100,13 @@ def parse_page(source: str) -> Page:
         elif tag == "br":
             page.pieces.append((open_[-1], " "))
         if m[1]:
-            for i in range(len(open_) - 1, 0, -1):
-                if page.tag[open_[i]] == tag:
-                    del open_[i:]
-                    break
+            if opened[tag] > 0:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if page.tag[open_[i]] == tag))
             continue
-        if tag in _CLOSES_ITSELF or tag == "p":
+        if tag in _CLOSES_ITSELF and opened[tag] > 0:
             for i in range(len(open_) - 1, 0, -1):
                 if page.tag[open_[i]] == tag:
-                    del open_[i:]
+                    close(i)
                     break
                 if page.tag[open_[i]] in _SCOPE:
                     break
@@ -110,6 +118,7 @@ def parse_page(source: str) -> Page:
             at = end.start() if end else len(source)
         if tag not in VOID and not m[3].endswith("/"):
             open_.append(len(page.tag) - 1)
+            opened[tag] += 1
     return page
 
 
