@@ -152,21 +152,6 @@ def as_of_account(cards: DataFrame, accounts: DataFrame, key: str = "iban",
     return matched.unionByName(unkeyed)
 
 
-def card_or_first_account(cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each card with ``identifier`` and ``account_seq`` of the latest account row of its iban
-    before it or, if there is none, of the first one after it (``waited`` is then true).
-    Cards whose iban is null or has no account row keep nulls, with ``waited`` true."""
-    accounts = accounts.where(F.col("iban").isNotNull())
-    if "event_ts" not in accounts.columns:
-        accounts = accounts.withColumn("event_ts", F.lit(None).cast("timestamp"))
-    first = accounts.groupBy("iban").agg(F.min(F.struct("seq", "identifier")).alias("_first"))
-    early = F.col("account_seq").isNull()
-    return (as_of_account(cards, accounts, keep=("event_ts",)).join(first, "iban", "left")
-            .select("seq", "event_ts", "iban", "amount",
-                    F.when(early, F.col("_first.identifier")).otherwise(F.col("identifier")).alias("identifier"),
-                    F.coalesce("account_seq", "_first.seq").alias("account_seq"), early.alias("waited")))
-
-
 # --------------------------------------------------------------------------- card state
 def latest_card_state(cards: DataFrame, accounts: DataFrame, key: str = "iban",
                       nonzero: bool = False, width: int | None = None,
