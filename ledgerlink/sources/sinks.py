@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+#: Folder of the files that commit batches; its underscore hides it from readers of the data.
+RECORDS = "_committed"
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
@@ -40,20 +42,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def _record_folder(spark: SparkSession, path: str):
     """The folder of commit records below ``path``, and its file system."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_committed")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{RECORDS}")
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     """The folder with the complete rows of each batch written by :func:`write_batch`."""
-    folder, fs = _record_folder(spark, path)
-    if not fs.exists(folder):
-        return {}
-    names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
     found: dict[int, str] = {}
-    for batch, _, attempt in (name.partition("-") for name in names):
+    for batch, _, attempt in (name.partition("-") for name in folder_names(spark, f"{path}/{RECORDS}")):
         found.setdefault(int(batch), f"{path}/{BATCH_COLUMN}={batch}/{ATTEMPT_COLUMN}={attempt}")
     return found
 

@@ -1,74 +1,75 @@
-"""Per-key state kept as a Spark table beside a query's checkpoint.
+"""A table of the latest row per key, kept up to date by the micro-batches of a stream.
 
-Used by ``foreachBatch`` jobs whose per-key logic is best written with DataFrame
-operators (joins, windows) rather than a Python function per key.  The state is
-"latest row per key by an order column":
+Each batch adds a *run*: its own latest row per key.  When ``fold`` runs of one length have come
+together, they are folded into a run of ``fold`` times that length, which readers take in their
+place.  So a row is written again only once for each length, whatever the size of the table:
+after ``n`` batches ``1 + log(n, fold)`` times at most.  A reader merges fewer than ``fold`` runs
+of each length.
 
-* batch ``N`` appends its own latest row per touched key as a *delta*
-  (``deltas/batch_id=N``, written once even if the batch is replayed);
-* every ``compact_every`` batches the deltas are folded into a *base*
-  (``base/batch_id=N``) holding one row per key as of batch ``N``;
-* :meth:`KeyedStateTable.read_before` returns the state as it was before batch
-  ``N``: the newest complete base older than ``N`` plus later deltas, restricted
-  to the keys the caller asks for (a semi-join, so only touched keys are read
-  into the join).
-
-Replaying a batch after a failure reads exactly what the first attempt read,
-because it only looks at batches older than itself.
-
-Cost: every batch scans the newest base once (filtered to its keys) plus at most
-``compact_every`` deltas, so the work per batch grows with the total state.  That
-suits large micro-batches (replays, backfills, hourly loads), where the batch is
-comparable to the state.  For small, frequent batches over a large key space, a
-built-in stateful aggregation is the better fit.
+Runs are never changed or deleted, and a run is there for readers once it is committed
+(:func:`~ledgerlink.sources.sinks.write_batch`).  A replayed batch skips the runs that its first
+attempt committed and adds those that are missing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlink.sources.sinks import BATCH_COLUMN, committed_batches, read_batches, write_batch
+from ledgerlink.sources.sinks import BATCH_COLUMN, committed_batches, folder_names, read_batches, write_batch
 
-LATEST = 2 ** 62
+RUN_FOLDER = "batches="
 
 
 class KeyedStateTable:
-    """Latest row per ``key`` (largest ``order``) stored under ``path``."""
+    """Latest row per ``key`` (largest ``order``) stored under ``path``.  ``fold`` may differ
+    between the sessions that write and read the table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str,
-                 order: str, compact_every: int = 16):
+                 order: str, fold: int = 16):
+        if fold < 2:
+            raise ValueError("at least two runs are folded into one")
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.key, self.order, self.compact_every = key, order, max(1, compact_every)
-
-    def _read(self, kind: str, low: int, high: int) -> DataFrame:
-        """Rows of the batches after ``low`` and before ``high``."""
-        return read_batches(self.spark, f"{self.path}/{kind}", self.schema, only=lambda b: low < b < high)
+        self.key, self.order, self.fold = key, order, fold
 
     def _latest(self, df: DataFrame) -> DataFrame:
         cols = [c for c in self.schema.names if c != self.key]
         best = F.max(F.struct(self.order, *[c for c in cols if c != self.order])).alias("_l")
         return df.groupBy(self.key).agg(best).select(self.key, *[f"_l.{c}" for c in cols])
 
-    def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
-        """State as of the end of batch ``batch_id - 1``; only ``keys`` if given."""
-        base = max((b for b in committed_batches(self.spark, f"{self.path}/base") if b < batch_id), default=-1)
-        rows = self._read("deltas", base, batch_id)
-        if base >= 0:
-            rows = rows.unionByName(self._read("base", base - 1, base + 1))
-        rows = rows.drop(BATCH_COLUMN)
-        if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
-        return self._latest(rows)
-
-    def read(self) -> DataFrame:
-        """The current state: the latest row per key over every batch written."""
-        return self.read_before(LATEST)
-
-    def write(self, batch_id: int, delta: DataFrame) -> None:
-        """Record batch ``batch_id``'s rows (any number per key); compact on schedule."""
-        write_batch(self._latest(delta), f"{self.path}/deltas", batch_id)
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            state = self.read_before(batch_id + 1)
-            write_batch(state, f"{self.path}/base", batch_id)
+    def _folder(self, length: int) -> str:
+        return f"{self.path}/{RUN_FOLDER}{length}"
+
+    def runs(self, first: int = 0, last: int | None = None) -> dict[int, set[int]]:
+        """The longest runs that together hold the batches from ``first`` to ``last`` (by default
+        the newest): for each length in batches, the last batch of each run."""
+        lengths = [int(name.removeprefix(RUN_FOLDER)) for name in folder_names(self.spark, self.path)
+                   if name.startswith(RUN_FOLDER)]
+        ends = {length: set(committed_batches(self.spark, self._folder(length))) for length in sorted(lengths)}
+        at = max((end for found in ends.values() for end in found), default=-1) if last is None else last
+        chosen: dict[int, set[int]] = {}
+        while at >= first:
+            length = max((n for n, found in ends.items() if at in found and at - n + 1 >= first), default=None)
+            if length is not None:
+                chosen.setdefault(length, set()).add(at)
+            at -= length or 1
+        return chosen
+
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The latest row per key over the batches from ``first`` to ``last``, by default all."""
+        parts = [read_batches(self.spark, self._folder(length), self.schema, only=ends.__contains__)
+                 for length, ends in self.runs(first, last).items()]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self._latest(reduce(DataFrame.unionByName, parts).drop(BATCH_COLUMN))
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Record the rows of a batch, any number per key, and fold the runs that it completes."""
+        write_batch(self._latest(rows), self._folder(1), batch_id)
+        length = self.fold
+        while (batch_id + 1) % length == 0:
+            write_batch(self.read(batch_id - length + 1, batch_id), self._folder(length), batch_id)
+            length *= self.fold
