@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
-#: Folder of the files that commit batches; its underscore hides it from readers of the data.
-RECORDS = "_committed"
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
@@ -37,28 +35,34 @@ def read_route(spark: SparkSession, path: str, schema: StructType, route: str,
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+    folder, fs = _folder(spark, path)
+    return fs.exists(folder)
 
 
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in ``path``; none if it does not exist."""
+def _folder(spark: SparkSession, path: str):
+    """A folder and its file system."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _record_folder(spark: SparkSession, path: str):
     """The folder of commit records below ``path``, and its file system."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{RECORDS}")
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return _folder(spark, f"{path}/_committed")
+
+
+def _names(folder, fs) -> list[str]:
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    return _names(*_folder(spark, path))
 
 
 def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     """The folder with the complete rows of each batch written by :func:`write_batch`."""
     found: dict[int, str] = {}
-    for batch, _, attempt in (name.partition("-") for name in folder_names(spark, f"{path}/{RECORDS}")):
+    for batch, _, attempt in (name.partition("-") for name in _names(*_record_folder(spark, path))):
         found.setdefault(int(batch), f"{path}/{BATCH_COLUMN}={batch}/{ATTEMPT_COLUMN}={attempt}")
     return found
 
