@@ -242,11 +242,16 @@ def written_pages(count: int = 600) -> list[str]:
                 [name, name, f"{draw.choice(ARTICLE_NAMES + OTHER_NAMES)}-{name}", f"{name} {draw.choice(OTHER_NAMES)}"]) + '"'
         return re.sub(r"([^<>])(?=<)", rf"\1{AROUND_MARK}", f"<{tag}{names}>{inner}</{tag}>")
 
+    def mentions() -> str:
+        names = [f"<a href=/x>{said[:draw.randint(2, 20)]}</a>" for _ in range(draw.randint(1, 5))]
+        return f"<p>{', '.join(names)} {said[:draw.randint(4, 40)]}</p>"
+
     def story() -> str:
         part = said[:draw.randint(3, len(said) - 1)]
         text = draw.choice([
-            f"<p>{part}</p>", f"<p>{part}{short} {said[:draw.randint(3, 30)]}</p>", f"<p>{short}, {link} and {short} {part}</p>",
+            f"<p>{part}</p>", f"<p>{part}{short} {said[:draw.randint(3, 30)]}</p>", mentions(),
             f"<p>{said * draw.randint(1, 8)}</p>", f"<p>{said}{link} and more.</p>", f"<p>{said}</p>" * draw.randint(2, 6),
+            f"<p>{said}</p>{mentions()}",
             f"<ul><li>{said}</li><li>One {link} thing</li></ul>", f"<blockquote>{said}</blockquote>", "<p>Short.</p>",
             f"<h2>Next</h2><div>{said * 4}</div>", f"<table><tr><td>Name</td><td>{said}</td></tr></table>"])
         if draw.random() < 0.3:
