@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink.operators.enrich import route_lookup
+from ledgerlink.operators.service import route_service_lookup
 from ledgerlink.operators.skew import fanning_keys, hot_keys
 
 
@@ -43,3 +44,8 @@ def splits_hot_key(routed) -> bool:
 
 def test_lookup_splits_the_cards_of_a_hot_iban(hot_cards):
     assert splits_hot_key(route_lookup(hot_cards, accounts_of(hot_cards)))
+
+
+def test_service_lookup_splits_the_cards_of_a_hot_iban(hot_cards):
+    replies = hot_cards.select("iban").distinct().select("iban", F.col("iban").alias("identifier"), F.lit(200).alias("delay_ms"))
+    assert splits_hot_key(route_service_lookup(hot_cards, replies, accounts_of(hot_cards)))
