@@ -7,8 +7,9 @@ around equal anchors need to be compared, about one place in seventy bytes.  Nei
 strings with one anchor form a stretch of text.  Where a whole stretch occurs again, so do
 all its strings.  Other stretches whose anchors occur again, such as those at the edges of
 a copied passage, are gathered by anchor and their strings compared one by one.  Where an
-anchor has very many places, its strings are counted by their hashes instead, so that no
-task needs all the texts around it.
+anchor has very many places, no task gets all the texts around it: stretches are cut into
+blocks of a few strings, which are compared by their hashes as stretches are.  Only blocks
+that are alike in part are taken apart into strings.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ from ledgerlink.session import checkpoint_root
 ANCHOR_BYTES = 64
 #: The most places of one anchor whose texts are gathered in one task.
 GATHERED_PLACES = 1000
+#: Neighbouring strings in a block.
+BLOCK_STRINGS = 16
+#: Texts are read in slices of so many bytes: tables over all their places take about a hundred times as much.
+SLICE_BYTES = 1 << 18
+#: Stretches compared at a time.
+COMPARED_STRETCHES = 4000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -59,6 +66,26 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
                             hashes(first, last + length).view(np.int64))))
 
 
+def blocks(data: np.ndarray, first: np.ndarray, last: np.ndarray, gram: np.ndarray,
+           length: int) -> dict[str, np.ndarray]:
+    """Cut stretches into blocks of strings whose starts lie equally far from the anchor, so that
+    equal strings are in blocks of one kind: the stretch, first and last start, and hashes of the
+    bytes that all strings of such a block share and of the whole block."""
+    hashes = SpanHasher(data)
+    reach = length - ANCHOR_BYTES
+    place = first[:, None] + np.arange(reach + 1)
+    # Of equal hashes the first is the anchor.
+    origin = first + (hashes(place, place + ANCHOR_BYTES).view(np.int64) == gram[:, None]).argmax(axis=1) - reach
+    low, high = (first - origin) // BLOCK_STRINGS, (last - origin) // BLOCK_STRINGS
+    count = high - low + 1
+    each = np.repeat(np.arange(len(first)), count)
+    begin = origin[each] + BLOCK_STRINGS * (np.arange(len(each)) + np.repeat(low - np.cumsum(count) + count, count))
+    a, b = np.maximum(begin, first[each]), np.minimum(begin + BLOCK_STRINGS - 1, last[each])
+    return {"stretch": each, "first": a, "last": b,
+            "core": hashes(begin + BLOCK_STRINGS - 1, begin + length).view(np.int64),
+            "whole": hashes(a, b + length).view(np.int64)}
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                              length: int = 200) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept`` for every row: the size of the text in
@@ -72,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                         F.xxhash64(id_col, text).alias("row"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, "_text"):
+        for rows, data, offsets in text_slices(batches, "_text", SLICE_BYTES):
             found = stretches(data, offsets, length)
             base = offsets[found["text"]]
             yield pa.RecordBatch.from_arrays(
@@ -93,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     whole = found.join(again, (F.col("gram") == F.col("_gram")) & (F.col("whole") == F.col("_whole")), "left_semi")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, "_text"):
+        for rows, data, offsets in text_slices(batches, "_text", SLICE_BYTES):
             asked = rows.column(rows.schema.get_field_index("asked"))
             each, flat = owner(asked.offsets.to_numpy() - asked.offsets[0].as_py()), asked.flatten()
             gram, first, last = (flat.field(i) for i in range(3))
@@ -106,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                 ["gram", "row", "first", "stretch"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_groups(batches, "gram", 20_000):
+        for part in whole_groups(batches, "gram", COMPARED_STRETCHES):
             data, offsets = column_bytes(part["stretch"].combine_chunks())
             count = np.diff(offsets) - length + 1
             each = np.repeat(np.arange(len(count)), count)
@@ -122,19 +149,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                  pa.array((first + inner[upto] + length).astype(np.int32))] if len(hit) else
                 [pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())], ["row", "start", "end"])
 
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, "_text"):
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, "_text", SLICE_BYTES):
             asked = rows.column(rows.schema.get_field_index("asked"))
             each, flat = owner(asked.offsets.to_numpy() - asked.offsets[0].as_py()), asked.flatten()
-            first, last = (flat.field(i).to_numpy().astype(np.int64) for i in (1, 2))
-            count = last - first + 1
-            each = np.repeat(each, count)
-            inner = np.arange(len(each)) + np.repeat(first - np.cumsum(count) + count, count)
-            start = offsets[each] + inner
+            gram, first, last = (flat.field(i).to_numpy().astype(np.int64) for i in range(3))
+            base = offsets[each]
+            found = blocks(data, base + first, base + last, gram, length)
+            size = found["last"] - found["first"] + 1
+            upto = np.concatenate([[0], np.cumsum(size)])
+            start = np.arange(upto[-1]) + np.repeat(found["first"] - upto[:-1], size)
+            of = found["stretch"]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(SpanHasher(data)(start, start + length).view(np.int64)),
-                 rows.column(rows.schema.get_field_index("row")).take(pa.array(each)), pa.array(inner.astype(np.int32))],
-                ["string", "row", "start"])
+                [pa.array(found["core"]), pa.array(found["whole"]),
+                 rows.column(rows.schema.get_field_index("row")).take(pa.array(each[of])),
+                 *(pa.array((found[n] - base[of]).astype(np.int32)) for n in ("first", "last")),
+                 pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)),
+                                          pa.array(SpanHasher(data)(start, start + length).view(np.int64)))],
+                ["core", "whole", "row", "first", "last", "strings"])
 
     def around(anchors: Column) -> DataFrame:
         asked = (kinds.where(F.col("differ") & anchors).groupBy(F.col("row").alias("_row"))
@@ -143,7 +175,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
 
     edges = (around(~F.col("many")).mapInArrow(cut_out, "gram long, row long, first int, stretch binary")
              .repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "row long, start int, end int"))
-    strings = around(F.col("many")).mapInArrow(hash_strings, "string long, row long, start int")
+    parts = around(F.col("many")).mapInArrow(
+        hash_blocks, "core long, whole long, row long, first int, last int, strings array<long>").checkpoint()
+    alike = (parts.groupBy(F.col("core").alias("_core"))
+             .agg(F.count("*").alias("_n"), (F.min("whole") != F.max("whole")).alias("differ")).where("_n > 1"))
+    parts = parts.join(alike, F.col("core") == F.col("_core"))
+    copied = parts.groupBy(F.col("whole").alias("_whole")).agg(F.count("*").alias("_n")).where("_n > 1").select("_whole")
+    whole = whole.select("row", "first", "last").unionByName(
+        parts.join(copied, F.col("whole") == F.col("_whole"), "left_semi").select("row", "first", "last"))
+    strings = (parts.where("differ").groupBy("core", "whole").agg(F.first(F.struct("row", "first", "strings")).alias("one"))
+               .select("one.row", "one.first", F.posexplode("one.strings").alias("place", "string"))
+               .select("string", "row", (F.col("first") + F.col("place")).alias("start")))
     twice = strings.groupBy(F.col("string").alias("_string")).agg(F.count("*").alias("_n")).where("_n > 1")
     common = strings.join(twice, F.col("string") == F.col("_string"), "left_semi")
     spans = (whole.select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
@@ -152,7 +194,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, "_text"):
+        for rows, data, offsets in text_slices(batches, "_text", SLICE_BYTES):
             change = np.zeros(len(data) + 1, np.int64)
             spans = rows.column(rows.schema.get_field_index("spans"))
             base, flat = offsets[owner(spans.offsets.to_numpy() - spans.offsets[0].as_py())], spans.flatten()

@@ -71,8 +71,8 @@ def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows from batches sorted by ``key``, with no key in two of them."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
+    for piece in (batch.slice(first, rows) for batch in batches for first in range(0, batch.num_rows, rows)):
+        held.append(piece)
         if sum(b.num_rows for b in held) < rows:
             continue
         part = pa.Table.from_batches(held)
